@@ -293,8 +293,9 @@ def robots_filter(fanout: DataFrame, rules: DataFrame) -> DataFrame:
         "shop", "seed_pos", "page_no", "url",
         F.lower(url_host(F.col("url"))).alias("u_host"), url_path_query(F.col("url")).alias("u_path"),
     )
-    applies = (F.col("u_host") == F.col("r_host")) & F.col("u_path").rlike(pattern)
-    matched = keyed.join(bounded_broadcast(distinct_rules), applies, "left")
+    rules_keyed = distinct_rules.withColumn("pattern", pattern)
+    applies = (F.col("u_host") == F.col("r_host")) & F.regexp_like(F.col("u_path"), F.col("pattern"))
+    matched = keyed.join(bounded_broadcast(rules_keyed), applies, "left")
     best = F.max(F.when(F.col("prefix").isNotNull(), F.struct(F.char_length("prefix").alias("len"), F.col("allow").alias("allow"))))
     decided = matched.groupBy("shop", "seed_pos", "page_no", "url").agg(best.alias("best"))
     return decided.where(F.col("best").isNull() | F.col("best.allow")).select("shop", "seed_pos", "page_no", "url")

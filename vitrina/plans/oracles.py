@@ -49,3 +49,32 @@ SELECT capture_id, run_id, shop, url, status, fetched_at FROM d
 WHERE status BETWEEN 200 AND 299
    OR (shop = 'zulo' AND status IN (301, 302) AND (shop, url) IN (SELECT shop, url FROM fan))
 """
+
+ROBOTS_FILTER_SQL = """
+WITH fan AS (
+  SELECT s.shop, s.seed_pos, n.page_no,
+         CASE WHEN n.page_no = 1 THEN s.seed_url
+              ELSE s.seed_url || replace(s.page_suffix, '{n}', CAST(n.page_no AS VARCHAR)) END AS url
+  FROM (SELECT DISTINCT * FROM shop_seeds) s
+  CROSS JOIN (SELECT range AS page_no FROM range(1, 100)) n
+),
+u AS (
+  SELECT *, lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1)) AS host,
+         regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^#]*)', 1) AS path_query
+  FROM fan
+),
+r AS (SELECT DISTINCT lower(host) AS host, prefix, allow FROM robots_rules),
+best AS (
+  SELECT u.shop, u.seed_pos, u.page_no,
+         arg_max(r.allow, length(r.prefix) * 2 + CAST(r.allow AS INTEGER)) AS allow
+  FROM u JOIN r ON u.host = r.host
+   AND regexp_full_match(
+         u.path_query,
+         '^' || array_to_string(list_transform(string_split(r.prefix, '*'),
+                lambda p: regexp_escape(p)), '.*') || '.*')
+  GROUP BY ALL
+)
+SELECT u.shop, u.seed_pos, u.page_no, u.url
+FROM u LEFT JOIN best USING (shop, seed_pos, page_no)
+WHERE best.allow IS NULL OR best.allow
+"""
