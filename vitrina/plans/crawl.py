@@ -20,7 +20,7 @@ from vitrina.operators import offers as of
 from vitrina.operators import quality as q
 from vitrina.operators.profiles import FEED_KEY_ORDER, SHOPS
 from vitrina.operators.publish import LoadTables, publish, published
-from vitrina.session import input_tag, job_dir
+from vitrina.session import input_tag, job_dir, stage
 from vitrina.sources import tables
 from vitrina.sources.captures import capture_latest as _capture_latest
 from vitrina.sources.captures import capture_scan as _capture_scan
@@ -50,17 +50,26 @@ class Crawl:
         return of.rejected(self.evaluated)
 
 
-def crawl(captures: DataFrame, seeds: DataFrame) -> Crawl:
+def crawl(captures: DataFrame, seeds: DataFrame, materialize: bool = False) -> Crawl:
+    """The crawl of every capture run.
+
+    With ``materialize`` the chosen pages (HTML already reduced to extracted fields) and the
+    evaluated offers are checkpointed, so jobs with several outputs parse each page once.
+    """
     pages = fr.run_pages(captures, seeds)
+    if materialize:
+        pages = stage(pages)
     entries = fr.listing_entries(pages)
     cards = fr.request_dedup(entries)
     detail = fr.card_detail_join(cards, pages)
     evaluated = of.evaluate_offers(detail)
+    if materialize:
+        evaluated = stage(evaluated)
     return Crawl(pages, entries, cards, detail, evaluated, of.shop_headers(pages))
 
 
-def load_crawl(spark: SparkSession, base: str) -> Crawl:
-    return crawl(tables.read_captures(spark, base), tables.read_seeds(spark, base))
+def load_crawl(spark: SparkSession, base: str, materialize: bool = False) -> Crawl:
+    return crawl(tables.read_captures(spark, base), tables.read_seeds(spark, base), materialize)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -262,7 +271,7 @@ def catalog_run(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED,
                 loaded_at: str | None = None, targets: list[str] | None = None) -> DataFrame:
     """Extract, gate and publish every capture run; return the published offers as read back."""
     captures = tables.read_captures(spark, base)
-    c = crawl(captures, tables.read_seeds(spark, base))
+    c = crawl(captures, tables.read_seeds(spark, base), materialize=True)
     stamp = loaded_at or default_loaded_at(captures.select("fetched_at"))
     load, _ = catalog_tables(c, seed, stamp)
     targets = targets or default_targets(spark, base, "catalog_run")
@@ -509,7 +518,7 @@ def strip_tags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shop_feed_export(spark: SparkSession, base: str) -> DataFrame:
-    return feed_records(load_crawl(spark, base)).select("run_id", "shop", "pos", "key_order", "record")
+    return feed_records(load_crawl(spark, base, materialize=True)).select("run_id", "shop", "pos", "key_order", "record")
 
 
 def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -517,7 +526,7 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
     rejected and missing, and error responses for those URLs."""
     captures = tables.read_captures(spark, base)
     seeds = tables.read_seeds(spark, base)
-    c = crawl(captures, seeds)
+    c = crawl(captures, seeds, materialize=True)
     keys = ["run_id", "shop"]
     listing = c.pages.where(F.col("role").isin("seed", "listing")).groupBy(*keys).agg(
         F.count_if(F.col("role") == "seed").cast("int").alias("seed_pages"),
@@ -567,7 +576,7 @@ def feed_write(spark: SparkSession, base: str, run_id: str | None = None, target
     run_id = run_id or latest_crawl_run(spark, base)
     target = target or job_dir(spark, input_tag(base), "feed_write", "feeds")
     captures = tables.read_captures(spark, base).where(F.col("run_id") == F.lit(run_id))
-    records = feed_records(crawl(captures, tables.read_seeds(spark, base)))
+    records = feed_records(crawl(captures, tables.read_seeds(spark, base), materialize=True))
     (
         records.select("shop", "pos", "key_order", "record")
         .repartition("shop")

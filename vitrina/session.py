@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution (partition coalescing and skew
 # splitting at run time) and Arrow batches for the HTML extractor.
@@ -44,16 +44,27 @@ def shared_dir(spark: SparkSession) -> str:
     When the setting is absent (a local session), the warehouse folder is used as the base, which
     is the session's own shared location, and the checkpoint folder is set under it.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_vitrina_checkpoints"
-        spark.sparkContext.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used where one expensive intermediate (parsed pages, evaluated offers) feeds several outputs:
+    every later action reads the checkpoint files instead of re-running the plan, and a lost
+    executor costs a re-read of those files, not a re-parse of the pages.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's outputs under the shared folder."""
     return "/".join([shared_dir(spark), "vitrina", *parts])

@@ -56,7 +56,7 @@ def publish_due_runs(batch: DataFrame, spark: SparkSession, base: str, targets:
     if due.isEmpty():
         return
     captures = tables.read_captures(spark, base).join(F.broadcast(due), "run_id", "left_semi")
-    c = cr.crawl(captures, tables.read_seeds(spark, base))
+    c = cr.crawl(captures, tables.read_seeds(spark, base), materialize=True)
     load, _ = cr.catalog_tables(c, seed, loaded_at)
     publish(load, targets)
 
