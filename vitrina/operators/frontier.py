@@ -40,12 +40,15 @@ def listing_urls(seeds: DataFrame) -> DataFrame:
 
 
 def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Fields of every status-200 capture, one row per capture row (copies included)."""
+    """Fields of every status-200 capture, one row per capture row (copies included).
+
+    A status-200 capture without a body is still the page of its URL; it simply yields no fields.
+    """
     fanout = listing_urls(seeds).select(
         F.col("shop").alias("f_shop"), F.col("url").alias("f_url"),
         "seed_pos", "page_no", "seed_url", "product_type",
     )
-    ok = captures.where((F.col("status") == 200) & F.col("html").isNotNull())
+    ok = captures.where(F.col("status") == 200)
     ok = ok.withColumn("url_key", canonical_url(F.col("url")))
     joined = ok.join(fanout, (ok.shop == fanout.f_shop) & (ok.url_key == fanout.f_url), "left")
     role = F.when(F.col("page_no") == 1, "seed").when(F.col("page_no") > 1, "listing").otherwise("product")
@@ -56,13 +59,20 @@ def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+# Keys of the page choice. A URL belongs to one shop and its role follows from the URL, so
+# ``shop`` and ``role`` do not split a URL's captures; as grouping keys they let filters on them
+# reach below the choice, so each consumer parses only the pages it reads.
+PAGE_KEYS = ("run_id", "shop", "role", "url_key")
+
+
 def choose_pages(extracted: DataFrame) -> DataFrame:
     """The page a run uses per URL: the latest status-200 capture, ties to the larger id."""
-    cols = [c for c in PAGE_COLUMNS if c not in ("run_id", "url_key")]
+    cols = [c for c in PAGE_COLUMNS if c not in PAGE_KEYS]
     return (
-        extracted.groupBy("run_id", "url_key")
+        extracted.groupBy(*PAGE_KEYS)
         .agg(F.max_by(F.struct(*cols), latest_order()).alias("p"))
-        .select("run_id", "url_key", *[F.col(f"p.{c}").alias(c) for c in cols])
+        .select(*PAGE_KEYS, *[F.col(f"p.{c}").alias(c) for c in cols])
+        .select(*PAGE_COLUMNS)
     )
 
 
@@ -71,10 +81,28 @@ def crawl_runs(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("role") == "seed").select("run_id").distinct()
 
 
+def seed_page_runs(captures: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Runs with a status-200 capture of some seed URL, found from capture metadata alone.
+
+    Only ``run_id``, ``shop``, ``url`` and ``status`` are read, so the page bodies are not scanned.
+    The result has one row per crawl run.
+    """
+    seed_urls = bounded_broadcast(seeds.select("shop", F.col("seed_url").alias("url_key")).distinct())
+    ok = captures.where(F.col("status") == 200).select(
+        "run_id", "shop", canonical_url(F.col("url")).alias("url_key")
+    )
+    return ok.join(seed_urls, ["shop", "url_key"], "left_semi").select("run_id").distinct()
+
+
 def run_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Chosen pages of the crawl runs."""
-    pages = choose_pages(extracted_pages(captures, seeds))
-    return pages.join(crawl_runs(pages), "run_id", "left_semi")
+    """Chosen pages of the crawl runs.
+
+    Captures of runs without a seed page (a product refresh, say) are dropped before parsing,
+    through a broadcast of the run list, whose size is checked first.
+    """
+    runs = bounded_broadcast(seed_page_runs(captures, seeds))
+    kept = captures.join(runs, "run_id", "left_semi")
+    return choose_pages(extracted_pages(kept, seeds))
 
 
 def type_of_listing(shop: F.Column, product_type: F.Column) -> F.Column:
