@@ -16,6 +16,8 @@ CASES = {
     "status_filter": (crawl.status_filter, oracles.STATUS_FILTER_SQL),
     "robots_filter": (crawl.robots_filter, oracles.ROBOTS_FILTER_SQL),
     "run_open": (feeds.run_open, oracles.RUN_OPEN_SQL),
+    "type_lookup": (crawl.type_lookup, oracles.TYPE_LOOKUP_SQL),
+    "header_once": (crawl.header_once, oracles.HEADER_ONCE_SQL),
 }
 
 

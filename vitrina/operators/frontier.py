@@ -39,6 +39,19 @@ def listing_urls(seeds: DataFrame) -> DataFrame:
     return bounded_broadcast(page_fanout(seeds))
 
 
+def spread_for_parsing(captures: DataFrame) -> DataFrame:
+    """Spread captures over all cores before parsing when the input has fewer splits than cores.
+
+    Parsing is the costly step and runs where the scan runs. A large input has many more file
+    splits than cores and is left alone, so its page bodies are never shuffled; a small input
+    stored in a few row groups would otherwise be parsed by a few tasks.
+    """
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    if captures.rdd.getNumPartitions() >= cores:
+        return captures
+    return captures.repartition(cores)
+
+
 def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
     """Fields of every status-200 capture, one row per capture row (copies included).
 
@@ -52,7 +65,7 @@ def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
     ok = ok.withColumn("url_key", canonical_url(F.col("url")))
     joined = ok.join(fanout, (ok.shop == fanout.f_shop) & (ok.url_key == fanout.f_url), "left")
     role = F.when(F.col("page_no") == 1, "seed").when(F.col("page_no") > 1, "listing").otherwise("product")
-    with_role = joined.withColumn("role", role)
+    with_role = spread_for_parsing(joined.withColumn("role", role))
     return with_role.select(
         *[c for c in PAGE_COLUMNS if c != "fields"],
         _extract(F.concat_ws(":", "shop", "role"), F.col("html")).alias("fields"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.operators.profiles import HEADER_NAMES, offer_columns
+from vitrina.operators.profiles import HEADER_NAMES, bengala_payload, offer_columns
 
 OFFER_COLUMNS = (
     "run_id", "shop", "url", "title", "list_price_text", "sale_price_text", "currency",
@@ -28,6 +28,7 @@ def evaluate_offers(detail: DataFrame) -> DataFrame:
     for c in ("card_title", "card_image", "card_currency", "card_price1", "card_price2"):
         if c not in base.columns:
             base = base.withColumn(c, F.lit(None).cast("string"))
+    base = base.withColumn("payload", bengala_payload())
     return base.select(*CONTEXT_COLUMNS, F.col("href").alias("url"), *offer_columns())
 
 

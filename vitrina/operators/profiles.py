@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -343,8 +344,13 @@ def _variant_kind(v: Column) -> Column:
     return F.when(v.isNotNull(), F.schema_of_variant(v))
 
 
+def bengala_payload() -> Column:
+    """The product JSON of a bengala page, parsed once per row as a variant."""
+    return F.when(F.col("shop") == "bengala", F.try_parse_json(_first("json")))
+
+
 def _bengala() -> dict[str, Column]:
-    data = F.try_parse_json(_first("json"))
+    data = F.col("payload")
 
     def val(path: str) -> Column:
         return F.try_variant_get(data, f"$.{path}", "variant")
@@ -641,8 +647,26 @@ OFFER_FIELD_TYPES = {
 }
 
 
+_OFFER_COLUMNS_CACHE: dict[int, tuple[SparkContext, list[Column]]] = {}
+
+
 def offer_columns() -> list[Column]:
-    """One Column per offer field, each a switch over the six shops' rules."""
+    """One Column per offer field, each a switch over the six shops' rules.
+
+    The expressions are unresolved and the same for every query, so they are built once per
+    SparkContext (building them takes thousands of calls into the JVM).
+    """
+    sc = SparkContext._active_spark_context
+    cached = _OFFER_COLUMNS_CACHE.get(id(sc))
+    if cached is not None and cached[0] is sc:
+        return cached[1]
+    columns = _build_offer_columns()
+    _OFFER_COLUMNS_CACHE.clear()
+    _OFFER_COLUMNS_CACHE[id(sc)] = (sc, columns)
+    return columns
+
+
+def _build_offer_columns() -> list[Column]:
     per_shop = {shop: rule() for shop, rule in OFFER_RULES.items()}
     shop = F.col("shop")
     out = []

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLE_PARTITIONS = {
     "runs": ("run_id",),
@@ -50,8 +51,10 @@ def write_table(df: DataFrame, target: str, name: str) -> None:
     )
 
 
-def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{target.rstrip('/')}/{name}")
+def read_table(spark: SparkSession, target: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """A published table. With ``schema``, a table written without rows reads back empty."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{target.rstrip('/')}/{name}")
 
 
 def opened_runs(runs: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def publish(tables: LoadTables, targets: list[str]) -> None:
         write_table(tables.get(name), first, name)
     for t in rest:
         for name in DATA_TABLES:
-            written = read_table(spark, first, name)
+            written = read_table(spark, first, name, tables.get(name).schema)
             run_ids = runs.select("run_id")
             write_table(written.join(run_ids, "run_id", "left_semi"), t, name)
     for t in targets:
@@ -78,17 +81,18 @@ def publish(tables: LoadTables, targets: list[str]) -> None:
     runs.unpersist()
 
 
-def published(spark: SparkSession, target: str, name: str, runs: DataFrame) -> DataFrame:
+def published(spark: SparkSession, target: str, name: str, runs: DataFrame,
+              schema: StructType | str | None = None) -> DataFrame:
     """Rows of one published table for the given runs, read back from the target."""
-    return read_table(spark, target, name).join(runs.select("run_id"), "run_id", "left_semi")
+    return read_table(spark, target, name, schema).join(runs.select("run_id"), "run_id", "left_semi")
 
 
-def table_counts(spark: SparkSession, targets: list[str], runs: DataFrame) -> DataFrame:
-    """Rows per target and table for the given runs, as read back from the files."""
+def table_counts(spark: SparkSession, targets: list[str], tables: LoadTables) -> DataFrame:
+    """Rows per target and table for the load's runs, as read back from the files."""
     frames = []
     for t in targets:
         for name in ("runs", *DATA_TABLES):
-            n = published(spark, t, name, runs).groupBy().count()
+            n = published(spark, t, name, tables.runs, tables.get(name).schema).groupBy().count()
             frames.append(n.select(F.lit(t).alias("target"), F.lit(name).alias("table_name"),
                                    F.col("count").cast("bigint").alias("row_count")))
     out = frames[0]

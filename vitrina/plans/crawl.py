@@ -29,6 +29,13 @@ from vitrina.sources.seeds import seed_catalog as _seed_catalog
 
 DEFAULT_SAMPLE_SEED = 0
 
+# Columns of a published offer as catalog_run returns them.
+PUBLISHED_OFFER_SCHEMA = (
+    "run_id string, shop string, url string, title string, list_price_text string, sale_price_text string, "
+    "currency string, product_type string, brand_key string, model_key string, sold_out boolean, "
+    "quantity int, snapshot_id string"
+)
+
 
 @dataclass
 class Crawl:
@@ -276,7 +283,7 @@ def catalog_run(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED,
     load, _ = catalog_tables(c, seed, stamp)
     targets = targets or default_targets(spark, base, "catalog_run")
     publish(load, targets)
-    out = published(spark, targets[0], "offers", load.runs)
+    out = published(spark, targets[0], "offers", load.runs, load.offers.schema)
     return out.select(*of.OFFER_COLUMNS, "snapshot_id")
 
 

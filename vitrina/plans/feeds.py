@@ -179,7 +179,7 @@ def multi_target_publish(spark: SparkSession, base: str, seed: int = DEFAULT_SAM
     load, _ = load_tables(feeds, tables.read_manifests(spark, base), seed, stamp)
     targets = targets or default_targets(spark, base, "multi_target_publish")
     publish(load, targets)
-    return table_counts(spark, targets, load.runs.select("run_id"))
+    return table_counts(spark, targets, load)
 
 
 def _published(table: str):
@@ -190,7 +190,7 @@ def _published(table: str):
         load, _ = load_tables(feeds, tables.read_manifests(spark, base), seed, stamp)
         targets = targets or default_targets(spark, base, "feed_load")
         publish(load, targets)
-        return published(spark, targets[0], table, load.runs.select("run_id"))
+        return published(spark, targets[0], table, load.runs.select("run_id"), load.get(table).schema)
 
     return query
 

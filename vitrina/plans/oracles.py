@@ -78,3 +78,31 @@ SELECT u.shop, u.seed_pos, u.page_no, u.url
 FROM u LEFT JOIN best USING (shop, seed_pos, page_no)
 WHERE best.allow IS NULL OR best.allow
 """
+
+# Listing URLs of every seed (pages 1 to 99) and the runs that have a captured seed page.
+_FANOUT_AND_RUNS = """
+fan AS (
+  SELECT s.shop, s.seed_pos, s.seed_url, s.product_type, n.page_no,
+         CASE WHEN n.page_no = 1 THEN s.seed_url
+              ELSE s.seed_url || replace(s.page_suffix, '{n}', CAST(n.page_no AS VARCHAR)) END AS url
+  FROM (SELECT DISTINCT * FROM shop_seeds) s
+  CROSS JOIN (SELECT range AS page_no FROM range(1, 100)) n
+),
+ok AS (SELECT DISTINCT run_id, shop, url FROM page_captures WHERE status = 200),
+runs AS (
+  SELECT DISTINCT ok.run_id FROM ok JOIN fan ON ok.shop = fan.shop AND ok.url = fan.url AND fan.page_no = 1
+)
+"""
+
+TYPE_LOOKUP_SQL = "WITH " + _FANOUT_AND_RUNS + """
+SELECT ok.run_id, fan.url, fan.shop,
+       coalesce(fan.product_type, CASE WHEN fan.shop = 'zulo' THEN 'otros' END) AS product_type
+FROM ok JOIN fan ON ok.shop = fan.shop AND ok.url = fan.url
+WHERE ok.run_id IN (SELECT run_id FROM runs)
+"""
+
+HEADER_ONCE_SQL = "WITH " + _FANOUT_AND_RUNS + """
+SELECT ok.run_id, fan.shop, CAST(min(fan.seed_pos) AS INTEGER) AS seed_pos
+FROM ok JOIN fan ON ok.shop = fan.shop AND ok.url = fan.url AND fan.page_no = 1
+GROUP BY ok.run_id, fan.shop
+"""

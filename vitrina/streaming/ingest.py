@@ -41,6 +41,8 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+RUN_SCHEMA = "run_id string, started_at timestamp, statuses map<string,boolean>"
+
 # ---------------------------------------------------------------------------------------------
 # Capture runs from manifests
 # ---------------------------------------------------------------------------------------------
@@ -51,7 +53,7 @@ def publish_due_runs(batch: DataFrame, spark: SparkSession, base: str, targets:
     due = batch.where((F.col("source") == "captures") & F.col("finished_at").isNotNull()).select("run_id").distinct()
     runs_path = f"{targets[0]}/runs"
     if _exists(spark, runs_path):
-        done = read_table(spark, targets[0], "runs").where(F.size("statuses") > 0).select("run_id")
+        done = read_table(spark, targets[0], "runs", RUN_SCHEMA).where(F.size("statuses") > 0).select("run_id")
         due = due.join(done, "run_id", "left_anti")
     if due.isEmpty():
         return
@@ -75,9 +77,7 @@ def incremental_ingest(spark: SparkSession, base: str, seed: int = cr.DEFAULT_SA
     due = tables.read_manifests(spark, base).where(
         (F.col("source") == "captures") & F.col("finished_at").isNotNull()
     ).select("run_id").distinct()
-    if not _exists(spark, f"{targets[0]}/offers"):
-        return spark.createDataFrame([], cr.catalog_offers(spark, base).schema)
-    offers = read_table(spark, targets[0], "offers").join(due, "run_id", "left_semi")
+    offers = read_table(spark, targets[0], "offers", cr.PUBLISHED_OFFER_SCHEMA).join(due, "run_id", "left_semi")
     return offers.select(*of.OFFER_COLUMNS, "snapshot_id")
 
 
