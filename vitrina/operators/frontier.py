@@ -23,6 +23,7 @@ from vitrina.functions.urls import canonical_url, resolve_url, url_host, url_pat
 from vitrina.operators.html import field_extractor
 from vitrina.operators.joins import bounded_broadcast
 from vitrina.operators.profiles import CARD_SHOPS, LINK_SHOPS, field_registry
+from vitrina.session import stage
 from vitrina.sources.captures import REDIRECT_STATUSES, latest_order
 from vitrina.sources.seeds import page_fanout
 
@@ -258,11 +259,12 @@ def url_resolve(pages: DataFrame) -> DataFrame:
 def redirect_resolve(captures: DataFrame, seeds: DataFrame, pages: DataFrame, max_hops: int = 10) -> DataFrame:
     """Follow redirects of wanted URLs through captures of the same run.
 
-    The hop table is the latest capture per run and URL (metadata only). Chains are followed by
-    repeated equi-joins, at most ``max_hops`` of them, each a shuffle of the shrinking set of
-    unfinished chains; zulo listing pages 2 and up are never followed.
+    The hop table is the latest capture per run and URL, metadata only, staged once. Each hop
+    joins only the chains still moving to it and is staged too, so the plan stays one join deep
+    and the loop ends as soon as no chain moves (at most ``max_hops`` hops). Zulo listing pages
+    2 and up are never followed.
     """
-    hop = (
+    hop = stage(
         captures.select("run_id", "url", "status", "location", "fetched_at", "capture_id")
         .groupBy("run_id", "url")
         .agg(F.max_by(F.struct("status", "location"), latest_order()).alias("h"))
@@ -273,48 +275,48 @@ def redirect_resolve(captures: DataFrame, seeds: DataFrame, pages: DataFrame, ma
     )
     links = url_resolve(pages).select("run_id", F.col("resolved").alias("url"), F.lit(False).alias("no_follow"))
     wanted = listing.unionByName(links).groupBy("run_id", "url").agg(F.bool_or("no_follow").alias("no_follow"))
-    start = wanted.join(hop, ["run_id", "url"], "inner").select(
-        "run_id", "url", F.col("url").alias("cur"), "status", "location", "no_follow",
-        F.lit(0).alias("hops"), F.array("url").alias("seen"),
-    )
-    is_redirect = F.col("status").isin(*REDIRECT_STATUSES) & F.col("location").isNotNull() & ~F.col("no_follow")
-    done = start.where(~is_redirect).select(
-        "run_id", "url", F.col("cur").alias("final_url"), F.col("status").alias("final_status"), "hops",
-        F.lit("page").alias("stop"),
+    is_redirect = F.col("status").isin(*REDIRECT_STATUSES) & F.col("location").isNotNull()
+    current = stage(
+        wanted.join(hop, ["run_id", "url"], "inner").select(
+            "run_id", "url", F.col("url").alias("cur"), "status", "location", "no_follow",
+            F.lit(0).alias("hops"), F.array("url").alias("seen"),
+            F.when(~(is_redirect & ~F.col("no_follow")), F.lit("page")).alias("stop"),
+        )
     )
-    moving = start.where(is_redirect)
-    finished = [done]
+    finished = [current.where(F.col("stop").isNotNull())]
+    moving = current.where(F.col("stop").isNull())
+    targets = hop.select("run_id", F.col("url").alias("cur"), "status", "location")
     for _ in range(max_hops):
+        if moving.isEmpty():
+            break
         nxt = moving.select(
             "run_id", "url", "no_follow", "seen",
             resolve_url(F.col("cur"), F.col("location")).alias("cur"), (F.col("hops") + 1).alias("hops"),
         )
-        looped = F.array_contains(F.col("seen"), F.col("cur"))
-        stepped = nxt.join(
-            hop.select("run_id", F.col("url").alias("cur"), "status", "location"), ["run_id", "cur"], "left"
-        )
         stop = (
-            F.when(looped, "loop")
+            F.when(F.array_contains(F.col("seen"), F.col("cur")), "loop")
             .when(F.col("status").isNull(), "missing")
-            .when(~(F.col("status").isin(*REDIRECT_STATUSES) & F.col("location").isNotNull()), "page")
+            .when(~is_redirect, "page")
         )
-        stepped = stepped.withColumn("stop", stop)
-        finished.append(
-            stepped.where(F.col("stop").isNotNull()).select(
-                "run_id", "url", F.col("cur").alias("final_url"),
-                F.col("status").alias("final_status"),
-                "hops", "stop",
-            )
+        stepped = stage(
+            nxt.join(targets, ["run_id", "cur"], "left")
+            .withColumn("stop", stop)
+            .withColumn("seen", F.array_append("seen", F.col("cur")))
         )
-        moving = stepped.where(F.col("stop").isNull()).withColumn("seen", F.array_append("seen", F.col("cur")))
-    finished.append(
-        moving.select("run_id", "url", F.col("cur").alias("final_url"), F.col("status").alias("final_status"),
-                      "hops", F.lit("limit").alias("stop"))
-    )
-    out = finished[0]
+        finished.append(stepped.where(F.col("stop").isNotNull()))
+        moving = stepped.where(F.col("stop").isNull())
+    finished.append(moving.withColumn("stop", F.lit("limit")))
+    out = _redirect_out(finished[0])
     for f in finished[1:]:
-        out = out.unionByName(f)
-    return out.select("run_id", "url", "final_url", F.col("final_status").cast("int"), F.col("hops").cast("int"), "stop")
+        out = out.unionByName(_redirect_out(f))
+    return out
+
+
+def _redirect_out(df: DataFrame) -> DataFrame:
+    return df.select(
+        "run_id", "url", F.col("cur").alias("final_url"), F.col("status").cast("int").alias("final_status"),
+        F.col("hops").cast("int").alias("hops"), "stop",
+    )
 
 
 def robots_filter(fanout: DataFrame, rules: DataFrame) -> DataFrame:
