@@ -11,12 +11,15 @@ copied from the files just written, which cuts the lineage instead of recomputin
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrina.session import stage
+
 TABLE_PARTITIONS = {
     "runs": ("run_id",),
     "shop_snapshots": ("run_id",),
@@ -62,23 +65,30 @@ def opened_runs(runs: DataFrame) -> DataFrame:
     return runs.withColumn("statuses", F.create_map().cast("map<string,boolean>"))
 
 
+def _all(jobs: list) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of them."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        for f in [pool.submit(job) for job in jobs]:
+            f.result()
+
+
 def publish(tables: LoadTables, targets: list[str]) -> None:
-    """Write one load to every target: run records, data tables, then statuses."""
+    """Write one load to every target: run records, data tables, then statuses.
+
+    Writes within a step are independent and run as concurrent jobs; the steps stay in order.
+    """
     spark = tables.runs.sparkSession
-    runs = tables.runs.persist()
-    for t in targets:
-        write_table(opened_runs(runs), t, "runs")
+    runs = stage(tables.runs)
+    _all([lambda t=t: write_table(opened_runs(runs), t, "runs") for t in targets])
     first, rest = targets[0], targets[1:]
-    for name in DATA_TABLES:
-        write_table(tables.get(name), first, name)
-    for t in rest:
-        for name in DATA_TABLES:
-            written = read_table(spark, first, name, tables.get(name).schema)
-            run_ids = runs.select("run_id")
-            write_table(written.join(run_ids, "run_id", "left_semi"), t, name)
-    for t in targets:
-        write_table(runs, t, "runs")
-    runs.unpersist()
+    _all([lambda n=n: write_table(tables.get(n), first, n) for n in DATA_TABLES])
+
+    def copy(t: str, name: str) -> None:
+        written = read_table(spark, first, name, tables.get(name).schema)
+        write_table(written.join(runs.select("run_id"), "run_id", "left_semi"), t, name)
+
+    _all([lambda t=t, n=n: copy(t, n) for t in rest for n in DATA_TABLES])
+    _all([lambda t=t: write_table(runs, t, "runs") for t in targets])
 
 
 def published(spark: SparkSession, target: str, name: str, runs: DataFrame,

@@ -195,7 +195,9 @@ def crawl_gate(records: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         F.min_by(F.struct("pos", "record"), sample_hash(seed)).alias("s")
     ).select("run_id", "shop", "s.pos", "s.record", F.lit(1).alias("check_order"))
     heads = records.where(F.col("pos") == 0).select("run_id", "shop", "pos", "record", F.lit(0).alias("check_order"))
-    checked = heads.unionByName(sample).withColumn("path", F.concat_ws("/", "run_id", "shop"))
+    # Two records per run and shop; staged because the gate, the issues and the run statuses
+    # all read them.
+    checked = stage(heads.unionByName(sample).withColumn("path", F.concat_ws("/", "run_id", "shop")))
     found = q.first_error_cut(
         q.findings(q.record_entries(checked, ["path", "run_id", "shop", "pos", "check_order"])),
         ["path", "pos"],
@@ -204,9 +206,9 @@ def crawl_gate(records: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         F.bool_or(F.col("check_order") == 0).alias("header_error"),
         F.bool_or(F.col("check_order") == 1).alias("sample_error"),
     )
-    has_sample = sample.select("run_id", "shop", F.lit(True).alias("has_sample"))
+    has_sample = checked.where(F.col("check_order") == 1).select("run_id", "shop", F.lit(True).alias("has_sample"))
     gate = (
-        heads.select("run_id", "shop")
+        checked.where(F.col("check_order") == 0).select("run_id", "shop")
         .join(has_sample, ["run_id", "shop"], "left")
         .join(errs, ["run_id", "shop"], "left")
         .select(
