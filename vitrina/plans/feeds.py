@@ -16,6 +16,7 @@ from vitrina.functions import text as tx
 from vitrina.operators import quality as q
 from vitrina.operators.publish import LoadTables, publish, published, table_counts
 from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, default_targets, snapshot_key
+from vitrina.session import stage
 from vitrina.sources import feeds as fd
 from vitrina.sources import tables
 
@@ -45,8 +46,12 @@ def checked_records(valid: DataFrame) -> DataFrame:
     return head.unionByName(sample)
 
 
-def feed_load_plan(feeds: DataFrame, seed: int = DEFAULT_SAMPLE_SEED) -> FeedLoad:
+def feed_load_plan(feeds: DataFrame, seed: int = DEFAULT_SAMPLE_SEED, materialize: bool = False) -> FeedLoad:
+    """The checks of a feed load. With ``materialize`` the parsed and checked feeds are staged, so
+    jobs that publish several tables parse every feed body once."""
     checked = fd.with_checks(fd.parse_feeds(feeds), seed)
+    if materialize:
+        checked = stage(checked)
     valid = checked.where(F.col("reason").isNull()).withColumn("shop_key", F.lower("name"))
     records = checked_records(valid)
     found = q.first_error_cut(
@@ -133,7 +138,8 @@ def run_rows(feeds: DataFrame, manifests: DataFrame | None, load: FeedLoad) -> D
 
 
 def load_tables(feeds: DataFrame, manifests: DataFrame | None, seed: int, loaded_at: str) -> tuple[LoadTables, FeedLoad]:
-    load = feed_load_plan(feeds, seed)
+    """The tables a feed load publishes; the checked feeds are staged, as all of them read those."""
+    load = feed_load_plan(feeds, seed, materialize=True)
     quarantine = load.checked.where(F.col("reason").isNotNull()).select(
         "run_id", "shop", "path", "reason", F.lit(loaded_at).cast("timestamp").alias("logged_at")
     )

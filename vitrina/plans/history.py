@@ -65,7 +65,7 @@ def _history(spark: SparkSession, base: str) -> DataFrame:
 def price_history(spark: SparkSession, base: str) -> DataFrame:
     h = _history(spark, base).withColumn("price", F.coalesce("sale_price", "list_price"))
     per_url = h.groupBy("shop", "url", "run_id").agg(
-        F.min_by(F.struct("observed_at", "price", "sold_out"), F.lit(1)).alias("o")
+        F.min_by(F.struct("observed_at", "price", "sold_out"), F.struct("path", "pos")).alias("o")
     ).select("shop", "url", "run_id", "o.*")
     w = Window.partitionBy("shop", "url").orderBy("observed_at", "run_id")
     prev = F.lag("price").over(w)
@@ -80,7 +80,7 @@ def price_history(spark: SparkSession, base: str) -> DataFrame:
 def stock_history(spark: SparkSession, base: str) -> DataFrame:
     h = _history(spark, base)
     per_url = h.groupBy("shop", "url", "run_id").agg(
-        F.min_by(F.struct("observed_at", "sold_out"), F.lit(1)).alias("o")
+        F.min_by(F.struct("observed_at", "sold_out"), F.struct("path", "pos")).alias("o")
     ).select("shop", "url", "run_id", "o.*")
     w = Window.partitionBy("shop", "url").orderBy("observed_at", "run_id")
     rank = F.row_number().over(w)
