@@ -427,6 +427,31 @@ def price_pair(spark: SparkSession, base: str) -> DataFrame:
     return load_crawl(spark, base).offers.select("run_id", "url", "on_sale", "list_price_text", "sale_price_text")
 
 
+def typed_prices(list_text: F.Column, sale_text: F.Column) -> tuple[F.Column, F.Column]:
+    """Decimal list and sale prices from the price texts.
+
+    A list text of ``0,00`` with a sale text means the shop put its only price in the sale field:
+    the list price takes that value and the sale price is null.
+    """
+    list_amount, sale_amount = tx.parse_amount(list_text), tx.parse_amount(sale_text)
+    zero_list = (list_text == "0,00") & sale_text.isNotNull()
+    return (
+        F.when(zero_list, sale_amount).otherwise(list_amount),
+        F.when(zero_list, F.lit(None).cast("decimal(12,2)")).otherwise(sale_amount),
+    )
+
+
+def offer_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Every crawled offer's price texts with typed decimal list and sale prices and the price a
+    buyer pays (the sale price when there is one), so crawled offers compare with fed ones."""
+    offers = load_crawl(spark, base).offers
+    list_price, sale_price = typed_prices(F.col("list_price_text"), F.col("sale_price_text"))
+    return offers.select(
+        "run_id", "shop", "url", "list_price_text", "sale_price_text", "currency",
+        list_price.alias("list_price"), sale_price.alias("sale_price"),
+    ).withColumn("price", F.coalesce("sale_price", "list_price"))
+
+
 def currency_symbol(spark: SparkSession, base: str) -> DataFrame:
     return load_crawl(spark, base).offers.select("run_id", "url", "currency")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrina.functions import text as tx
 from vitrina.operators import quality as q
 from vitrina.operators.publish import LoadTables, publish, published, table_counts
-from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, default_targets, snapshot_key
+from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, default_targets, snapshot_key, typed_prices
 from vitrina.session import stage
 from vitrina.sources import feeds as fd
 from vitrina.sources import tables
@@ -355,14 +355,13 @@ def conformed_offers(feeds: DataFrame) -> DataFrame:
         F.aggregate(spec_list, F.lit(0), lambda acc, m: acc + F.coalesce(F.size(m), F.lit(0))),
     )
     list_text, sale_text = txt("precioOriginal"), txt("precioRebajado")
-    list_amount, sale_amount = tx.parse_amount(list_text), tx.parse_amount(sale_text)
-    zero_list = (list_text == "0,00") & sale_text.isNotNull()
+    list_price, sale_price = typed_prices(list_text, sale_text)
     return offers.select(
         "path", "pos", "run_id", F.col("shop").alias("feed_shop"),
         txt("linkProducto").alias("url"), txt("titulo").alias("title"), txt("shortDesc").alias("description"),
         list_text.alias("list_price_text"), sale_text.alias("sale_price_text"),
-        F.when(zero_list, sale_amount).otherwise(list_amount).alias("list_price"),
-        F.when(zero_list, F.lit(None).cast("decimal(12,2)")).otherwise(sale_amount).alias("sale_price"),
+        list_price.alias("list_price"),
+        sale_price.alias("sale_price"),
         txt("divisa").alias("currency"), txt("tipo").alias("product_type"),
         txt("marca").alias("brand_key"), txt("modelo").alias("model_key"),
         F.try_variant_get(v, "$.agotado", "boolean").alias("sold_out"),
