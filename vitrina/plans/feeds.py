@@ -34,7 +34,9 @@ class FeedLoad:
 
     @property
     def passing(self) -> DataFrame:
-        return self.gate.where("passed")
+        """Feeds of the shops that pass in their run; with two feeds of one shop, a fail wins."""
+        verdicts = self.gate.groupBy("run_id", "shop_key").agg(F.bool_and("passed").alias("shop_passed"))
+        return self.gate.join(verdicts.where("shop_passed"), ["run_id", "shop_key"], "left_semi")
 
 
 def checked_records(valid: DataFrame) -> DataFrame:
