@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution (partition coalescing and skew
-# splitting at run time) and Arrow batches for the HTML extractor.
+# splitting at run time) and Arrow batches for the HTML extractor. Pages run to tens of kilobytes,
+# so a batch of 500 pages stays in the tens of megabytes inside a Python worker.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,7 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
 }
 
 
