@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions import text as tx
@@ -35,8 +35,9 @@ class FeedLoad:
     @property
     def passing(self) -> DataFrame:
         """Feeds of the shops that pass in their run; with two feeds of one shop, a fail wins."""
-        verdicts = self.gate.groupBy("run_id", "shop_key").agg(F.bool_and("passed").alias("shop_passed"))
-        return self.gate.join(verdicts.where("shop_passed"), ["run_id", "shop_key"], "left_semi")
+        shop = Window.partitionBy("run_id", "shop_key")
+        shop_passed = F.min(F.col("passed").cast("int")).over(shop) == 1
+        return self.gate.withColumn("shop_passed", shop_passed).where("shop_passed").drop("shop_passed")
 
 
 def checked_records(valid: DataFrame) -> DataFrame:
