@@ -358,6 +358,10 @@ def _bengala() -> dict[str, Column]:
     def txt(path: str) -> Column:
         return F.try_variant_get(data, f"$.{path}", "string")
 
+    def json_text(path: str) -> Column:
+        """A value as its JSON text (a number keeps ``58.0``; a variant would give ``58``)."""
+        return F.when(data.isNotNull(), F.get_json_object(_first("json"), f"$.{path}"))
+
     red = val("reduction")
     red_kind = _variant_kind(red)
     red_zero = (
@@ -407,11 +411,11 @@ def _bengala() -> dict[str, Column]:
     brand_key = tx.normalised_key(brand_text, tx.stop_list())
     return {
         "title": title,
-        "list_price_text": F.when(on_sale, txt("price_without_reduction")).otherwise(txt("price_amount")),
-        "sale_price_text": F.when(on_sale, txt("price_amount")),
+        "list_price_text": F.when(on_sale, json_text("price_without_reduction")).otherwise(json_text("price_amount")),
+        "sale_price_text": F.when(on_sale, json_text("price_amount")),
         "currency": tx.last_char(price),
         "raw_price": price,
-        "price_amount": txt("price_amount"),
+        "price_amount": json_text("price_amount"),
         "on_sale": on_sale,
         "brand_text": brand_text,
         "brand_key": brand_key,

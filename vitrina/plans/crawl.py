@@ -515,7 +515,8 @@ def spec_features(spark: SparkSession, base: str) -> DataFrame:
 
 def json_payload(spark: SparkSession, base: str) -> DataFrame:
     detail = _bengala_pages(spark, base)
-    data = F.try_parse_json(F.try_element_at(F.col("fields")["json"], F.lit(1)))
+    raw = F.try_element_at(F.col("fields")["json"], F.lit(1))
+    data = F.try_parse_json(raw)
 
     def get(path: str, t: str) -> F.Column:
         return F.try_variant_get(data, f"$.{path}", t)
@@ -523,8 +524,8 @@ def json_payload(spark: SparkSession, base: str) -> DataFrame:
     return detail.where(F.coalesce(F.schema_of_variant(data).startswith("OBJECT"), F.lit(False))).select(
         "run_id", F.col("href").alias("url"),
         get("name", "string").alias("name"), get("price", "string").alias("price"),
-        get("price_amount", "string").alias("price_amount"),
-        get("price_without_reduction", "string").alias("price_without_reduction"),
+        F.get_json_object(raw, "$.price_amount").alias("price_amount"),
+        F.get_json_object(raw, "$.price_without_reduction").alias("price_without_reduction"),
         get("reduction", "double").alias("reduction"), get("quantity", "int").alias("quantity"),
         get("description_short", "string").alias("description_short"),
         F.size(get("features", "array<variant>")).cast("int").alias("n_features"),
