@@ -357,7 +357,9 @@ def conformed_offers(feeds: DataFrame) -> DataFrame:
         F.size(spec_obj).cast("int"),
         F.aggregate(spec_list, F.lit(0), lambda acc, m: acc + F.coalesce(F.size(m), F.lit(0))),
     )
-    list_text, sale_text = txt("precioOriginal"), txt("precioRebajado")
+    # Price texts as their JSON text: a number keeps its fraction digits (21.0 stays 21.0).
+    list_text = F.get_json_object(F.col("record"), "$.precioOriginal")
+    sale_text = F.get_json_object(F.col("record"), "$.precioRebajado")
     list_price, sale_price = typed_prices(list_text, sale_text)
     return offers.select(
         "path", "pos", "run_id", F.col("shop").alias("feed_shop"),
