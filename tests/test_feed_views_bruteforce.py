@@ -37,7 +37,7 @@ def _flatten(s):
     if s is None:
         return ""
     u = re.sub(r"[., \-]", "", s.upper()).strip()
-    return _fold(u)
+    return _fold(u).upper()
 
 
 def _remove_words(s, stops=("cachimba", "shisha")):

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrina.functions import text as tx
+from vitrina.functions.jsonfmt import number_text
 from vitrina.functions.urls import canonical_url, resolve_url
 
 STOPS = ["cachimba", "shisha"]
@@ -198,3 +199,19 @@ def test_resolve_url_rfc3986_examples(spark):
 def test_canonical_url(spark, url, key):
     df = spark.createDataFrame([(url,)], "u string")
     assert df.select(canonical_url(F.col("u"))).first()[0] == key
+
+
+@pytest.mark.parametrize(
+    "text,key",
+    [("Nº 5", "NO5"), ("1ª", "1A"), ("Ạ-ḍ", "AD"), ("Cafe\u0301", "CAFE"), ("Straße", "STRASSE"), ("\u00a0.x\u00a0", "X")],
+)
+def test_flatten_key_gives_upper_case_ascii_for_good(spark, text, key):
+    df = spark.createDataFrame([(text,)], "t string").select(tx.flatten_key(F.col("t")).alias("k"))
+    assert df.select("k", tx.flatten_key(F.col("k"))).first() == (key, key)
+
+
+def test_number_text_keeps_the_digits_as_written(spark):
+    text = '{"old": {"price": 7}, "price": 12.50, "name": "a", "none": null}'
+    df = spark.createDataFrame([(text,)], "j string")
+    got = df.select(*(number_text(F.col("j"), key) for key in ("price", "name", "none", "absent"))).first()
+    assert tuple(got) == ("12.50", "a", None, None)

@@ -13,6 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_text(json_text: Column, key: str) -> Column:
+    """The value of a top-level ``key`` as text; a number keeps the digits it was written with.
+
+    ``get_json_object`` finds the value but rewrites a number (12.50 as 12.5), so its digits are
+    taken from the key's number in the text that has the same value.
+    """
+    value = F.get_json_object(json_text, f"$.{key}")
+    written = F.regexp_extract_all(json_text, F.lit(f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda digits: digits.try_cast("double") == value.try_cast("double"))
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(same, F.lit(1)), value))
+
+
 def json_string(c: Column) -> Column:
     """A string value as JSON (quoted and escaped), or ``null``."""
     wrapped = F.to_json(F.array(c.cast("string")))

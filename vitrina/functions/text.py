@@ -21,7 +21,7 @@ _WS = r"(?U)\s+"
 def _latin_fold_tables() -> tuple[str, str, dict[str, str]]:
     """One-to-one and expanding maps from accented Latin letters to ASCII.
 
-    Built from Unicode decomposition over Latin-1 Supplement and Latin Extended-A/B, plus the
+    Built from Unicode decomposition over the Latin blocks up to Latin Extended Additional, plus the
     letters that have no decomposition but a conventional ASCII spelling.
     """
     src, dst = [], []
@@ -30,7 +30,7 @@ def _latin_fold_tables() -> tuple[str, str, dict[str, str]]:
         "Ø": "O", "ø": "o", "Đ": "D", "đ": "d", "Ð": "D", "ð": "d",
         "Ł": "L", "ł": "l", "Þ": "TH", "þ": "th", "Ħ": "H", "ħ": "h", "ı": "i",
     }
-    for cp in range(0xAA, 0x250):
+    for cp in (*range(0xAA, 0x250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         if ch in expand or not unicodedata.category(ch).startswith("L"):
             continue
@@ -54,8 +54,11 @@ _FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _latin_fold_tables()
 
 
 def ascii_fold(c: Column) -> Column:
-    """Transliterate Latin letters with diacritics and ligatures to ASCII; other characters stay."""
-    out = c
+    """Transliterate Latin letters with diacritics and ligatures to ASCII; other characters stay.
+
+    A diacritic may also be a combining mark after its letter.
+    """
+    out = F.regexp_replace(c, r"(?<=[A-Za-z])\p{Mn}+", "")
     for ch, rep in _FOLD_MULTI.items():
         out = F.replace(out, F.lit(ch), F.lit(rep))
     return F.translate(out, _FOLD_SRC, _FOLD_DST)
@@ -79,9 +82,13 @@ def remove_words(c: Column, stop_words: Column) -> Column:
 
 
 def flatten_key(c: Column) -> Column:
-    """Upper-case, delete ``.``, ``,``, ``-`` and spaces, strip, then transliterate to ASCII."""
+    """Upper-case, delete ``.``, ``,``, ``-`` and spaces, strip, then transliterate to ASCII.
+
+    Some letters have no upper case until they are transliterated (``º`` gives ``o``), so the key is
+    upper-cased once more at the end; flattening a key again changes nothing.
+    """
     removed = F.regexp_replace(F.upper(c), r"[., \-]", "")
-    return F.coalesce(ascii_fold(unicode_strip(removed)), F.lit(""))
+    return F.coalesce(F.upper(ascii_fold(unicode_strip(removed))), F.lit(""))
 
 
 def normalised_key(c: Column, stop_words: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.urls import canonical_url, resolve_url, url_host, url_path_query
 from vitrina.operators.html import field_extractor
 from vitrina.operators.joins import bounded_broadcast
-from vitrina.operators.profiles import CARD_SHOPS, LINK_SHOPS, field_registry
+from vitrina.operators.profiles import CARD_SHOPS, LINK_SHOPS, SHOPS, field_registry
 from vitrina.session import stage
 from vitrina.sources.captures import REDIRECT_STATUSES, latest_order
 from vitrina.sources.seeds import page_fanout
@@ -40,19 +40,6 @@ def listing_urls(seeds: DataFrame) -> DataFrame:
     return bounded_broadcast(page_fanout(seeds))
 
 
-def spread_for_parsing(captures: DataFrame) -> DataFrame:
-    """Spread captures over all cores before parsing when the input has fewer splits than cores.
-
-    Parsing is the costly step and runs where the scan runs. A large input has many more file
-    splits than cores and is left alone, so its page bodies are never shuffled; a small input
-    stored in a few row groups would otherwise be parsed by a few tasks.
-    """
-    cores = captures.sparkSession.sparkContext.defaultParallelism
-    if captures.rdd.getNumPartitions() >= cores:
-        return captures
-    return captures.repartition(cores)
-
-
 def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
     """Fields of every status-200 capture, one row per capture row (copies included).
 
@@ -66,8 +53,7 @@ def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
     ok = ok.withColumn("url_key", canonical_url(F.col("url")))
     joined = ok.join(fanout, (ok.shop == fanout.f_shop) & (ok.url_key == fanout.f_url), "left")
     role = F.when(F.col("page_no") == 1, "seed").when(F.col("page_no") > 1, "listing").otherwise("product")
-    with_role = spread_for_parsing(joined.withColumn("role", role))
-    return with_role.select(
+    return joined.withColumn("role", role).select(
         *[c for c in PAGE_COLUMNS if c != "fields"],
         _extract(F.concat_ws(":", "shop", "role"), F.col("html")).alias("fields"),
     )
@@ -112,9 +98,9 @@ def run_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
     """Chosen pages of the crawl runs.
 
     Captures of runs without a seed page (a product refresh, say) are dropped before parsing,
-    through a broadcast of the run list, whose size is checked first.
+    through a broadcast of the run list, which is staged once and whose size is checked first.
     """
-    runs = bounded_broadcast(seed_page_runs(captures, seeds))
+    runs = bounded_broadcast(stage(seed_page_runs(captures, seeds)))
     kept = captures.join(runs, "run_id", "left_semi")
     return choose_pages(extracted_pages(kept, seeds))
 
@@ -208,20 +194,19 @@ def card_detail_join(cards: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def wanted_listing_urls(pages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Listing URLs a run asked for: all 99 pages of every seed whose seed page the run has.
+    """Listing URLs a run wants: all 99 pages of every seed, also where the seed itself redirects.
 
-    A crawl requests listing pages only after the seed page answers, so seeds without a page in
-    the run add nothing. This is an equi-join on the seed, not a product of runs and seeds.
+    Every crawl run is spread over the shops and meets their seeds on the shop.
     """
-    seed_pages = pages.where(F.col("role") == "seed").select("run_id", "shop", "seed_pos").distinct()
+    runs = crawl_runs(pages).select("run_id", F.explode(F.array(*map(F.lit, SHOPS))).alias("shop"))
     fanout = listing_urls(seeds).select("shop", "seed_pos", "page_no", "url")
-    return seed_pages.join(fanout, ["shop", "seed_pos"], "inner")
+    return runs.join(fanout, "shop", "inner")
 
 
 def frontier_pages(pages: DataFrame, seeds: DataFrame, cards: DataFrame) -> DataFrame:
     """Every wanted URL of a run (listing pages and first cards) with its page, if captured."""
     wanted_listing = wanted_listing_urls(pages, seeds).select("run_id", "url", canonical_url(F.col("url")).alias("key"))
-    wanted_cards = cards.select("run_id", F.col("resolved").alias("url"), F.col("canonical_url").alias("key"))
+    wanted_cards = cards.select("run_id", F.col("canonical_url").alias("url"), F.col("canonical_url").alias("key"))
     wanted = wanted_listing.unionByName(wanted_cards).dropDuplicates(["run_id", "url"])
     found = pages.select("run_id", F.col("url_key").alias("key"), "capture_id")
     return (
@@ -235,9 +220,7 @@ def status_filter(captures: DataFrame, seeds: DataFrame) -> DataFrame:
     fanout = listing_urls(seeds).where(F.col("page_no") >= 2).select(
         F.col("shop").alias("f_shop"), F.col("url").alias("f_url"), F.lit(True).alias("is_listing")
     )
-    meta = captures.select("capture_id", "run_id", "shop", "url", "status", "location", "fetched_at",
-                           F.md5("html").alias("html_md5"))
-    distinct = meta.dropDuplicates()
+    distinct = captures.select("capture_id", "run_id", "shop", "url", "status", "fetched_at").dropDuplicates(["capture_id"])
     flagged = distinct.join(fanout, (distinct.shop == fanout.f_shop) & (distinct.url == fanout.f_url), "left")
     ok = F.col("status").between(200, 299) | (
         (F.col("shop") == "zulo") & F.col("status").isin(301, 302) & F.coalesce(F.col("is_listing"), F.lit(False))

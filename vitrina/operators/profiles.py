@@ -18,6 +18,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrina.functions.jsonfmt import number_text
 from vitrina.functions import text as tx
 from vitrina.operators.html import Field, el
 
@@ -359,8 +360,8 @@ def _bengala() -> dict[str, Column]:
         return F.try_variant_get(data, f"$.{path}", "string")
 
     def json_text(path: str) -> Column:
-        """A value as its JSON text (a number keeps ``58.0``; a variant would give ``58``)."""
-        return F.when(data.isNotNull(), F.get_json_object(_first("json"), f"$.{path}"))
+        """A value as its JSON text (a number keeps ``58.0`` and ``12.50``)."""
+        return F.when(data.isNotNull(), number_text(_first("json"), path))
 
     red = val("reduction")
     red_kind = _variant_kind(red)

@@ -1,7 +1,9 @@
 """Publishing sinks: run records, shop snapshots, offers, issues and quarantine, as Parquet.
 
 Each table is partitioned by run (offers by run and shop) and written with dynamic partition
-overwrite, so a retried run replaces its own partitions and leaves other runs alone. The order
+overwrite, so a retried run replaces its own partitions and leaves other runs alone. Every row also
+names the load that wrote it, and a run's record names the load that counts: rows that an earlier
+load of the run left in a partition the new one has nothing for are never read again. The order
 follows the lack of transactions in plain files: a run record with empty statuses first, then the
 data tables, and the run's statuses last; readers trust only shops whose status is true.
 
@@ -11,12 +13,13 @@ copied from the files just written, which cuts the lineage instead of recomputin
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrina.session import stage
 
@@ -28,6 +31,7 @@ TABLE_PARTITIONS = {
     "quarantine": ("run_id",),
 }
 DATA_TABLES = ("shop_snapshots", "offers", "issues", "quarantine")
+RUN_SCHEMA = "run_id string, started_at timestamp, statuses map<string,boolean>"
 
 
 @dataclass
@@ -44,20 +48,33 @@ class LoadTables:
         return getattr(self, name)
 
 
-def write_table(df: DataFrame, target: str, name: str) -> None:
-    """Replace the partitions ``df`` holds in ``target/name``."""
+def write_table(df: DataFrame, target: str, name: str, load_id: str, *more_partitions: str) -> None:
+    """Replace the partitions ``df`` holds in ``target/name``, as rows of the load ``load_id``."""
     (
-        df.write.mode("overwrite")
+        df.withColumn("load_id", F.lit(load_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*TABLE_PARTITIONS[name])
+        .partitionBy(*TABLE_PARTITIONS[name], *more_partitions)
         .parquet(f"{target.rstrip('/')}/{name}")
     )
 
 
 def read_table(spark: SparkSession, target: str, name: str, schema: StructType | str | None = None) -> DataFrame:
-    """A published table. With ``schema``, a table written without rows reads back empty."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{target.rstrip('/')}/{name}")
+    """A published table: the rows of each run's current load.
+
+    With ``schema``, a table written without rows reads back empty.
+    """
+    root = target.rstrip("/")
+    runs = spark.read.schema(f"{RUN_SCHEMA}, load_id string").parquet(f"{root}/runs")
+    if name == "runs":
+        return runs.drop("load_id")
+    reader = spark.read
+    if schema is not None:
+        fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        reader = reader.schema(StructType([*fields.fields, StructField("load_id", StringType())]))
+    rows = reader.parquet(f"{root}/{name}")
+    columns = [c for c in rows.columns if c not in ("load_id", "batch")]
+    return rows.join(runs.select("run_id", "load_id"), ["run_id", "load_id"], "left_semi").select(columns)
 
 
 def opened_runs(runs: DataFrame) -> DataFrame:
@@ -72,23 +89,34 @@ def _all(jobs: list) -> None:
             f.result()
 
 
-def publish(tables: LoadTables, targets: list[str]) -> None:
+def open_load(runs: DataFrame, targets: list[str]) -> str:
+    """Record the runs of a new load in every target, with empty statuses, and name the load.
+
+    From here on the targets show nothing of earlier loads of these runs.
+    """
+    load_id = uuid.uuid4().hex
+    _all([lambda t=t: write_table(opened_runs(runs), t, "runs", load_id) for t in targets])
+    return load_id
+
+
+def publish(tables: LoadTables, targets: list[str], load_id: str | None = None) -> None:
     """Write one load to every target: run records, data tables, then statuses.
 
-    Writes within a step are independent and run as concurrent jobs; the steps stay in order.
+    ``load_id`` comes from ``open_load`` when the caller has recorded the runs before reading their
+    data. Writes within a step are independent and run as concurrent jobs; the steps stay in order.
     """
     spark = tables.runs.sparkSession
     runs = stage(tables.runs)
-    _all([lambda t=t: write_table(opened_runs(runs), t, "runs") for t in targets])
+    load_id = load_id or open_load(runs, targets)
     first, rest = targets[0], targets[1:]
-    _all([lambda n=n: write_table(tables.get(n), first, n) for n in DATA_TABLES])
+    _all([lambda n=n: write_table(tables.get(n), first, n, load_id) for n in DATA_TABLES])
 
     def copy(t: str, name: str) -> None:
         written = read_table(spark, first, name, tables.get(name).schema)
-        write_table(written.join(runs.select("run_id"), "run_id", "left_semi"), t, name)
+        write_table(written.join(runs.select("run_id"), "run_id", "left_semi"), t, name, load_id)
 
     _all([lambda t=t, n=n: copy(t, n) for t in rest for n in DATA_TABLES])
-    _all([lambda t=t: write_table(runs, t, "runs") for t in targets])
+    _all([lambda t=t: write_table(runs, t, "runs", load_id) for t in targets])
 
 
 def published(spark: SparkSession, target: str, name: str, runs: DataFrame,
@@ -98,10 +126,13 @@ def published(spark: SparkSession, target: str, name: str, runs: DataFrame,
 
 
 def table_counts(spark: SparkSession, targets: list[str], tables: LoadTables) -> DataFrame:
-    """Rows per target and table for the load's runs, as read back from the files."""
+    """Rows per target and table for the load's runs, as read back from the files.
+
+    Rejected pages and feeds aren't part of the load's results and aren't counted.
+    """
     frames = []
     for t in targets:
-        for name in ("runs", *DATA_TABLES):
+        for name in ("runs", "shop_snapshots", "offers", "issues"):
             n = published(spark, t, name, tables.runs, tables.get(name).schema).groupBy().count()
             frames.append(n.select(F.lit(t).alias("target"), F.lit(name).alias("table_name"),
                                    F.col("count").cast("bigint").alias("row_count")))

@@ -22,9 +22,13 @@ PROCESSING_STATE = "NON_PROCESSED"
 
 
 def record_entries(records: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key of each record (``key_pos`` from 1); a null record gives one row with 0."""
+    """One row per key of each record (``key_pos`` from 1); a null record gives one row with 0.
+
+    A record without keys gives none.
+    """
     m = record_map(F.col("record"))
-    return records.select(
+    filled = records.where(m.isNull() | (F.size(m) > 0))
+    return filled.select(
         *keys, F.posexplode_outer(F.map_entries(m)).alias("kp", "kv")
     ).select(
         *keys,

@@ -18,6 +18,7 @@ from vitrina.functions.urls import canonical_url
 from vitrina.operators import frontier as fr
 from vitrina.operators import offers as of
 from vitrina.operators import quality as q
+from vitrina.operators.joins import bounded_broadcast
 from vitrina.operators.profiles import FEED_KEY_ORDER, SHOPS
 from vitrina.operators.publish import LoadTables, publish, published
 from vitrina.session import input_tag, job_dir, stage
@@ -75,8 +76,12 @@ def crawl(captures: DataFrame, seeds: DataFrame, materialize: bool = False) -> C
     return Crawl(pages, entries, cards, detail, evaluated, of.shop_headers(pages))
 
 
-def load_crawl(spark: SparkSession, base: str, materialize: bool = False) -> Crawl:
-    return crawl(tables.read_captures(spark, base), tables.read_seeds(spark, base), materialize)
+def load_crawl(spark: SparkSession, base: str, materialize: bool = False, shops: tuple[str, ...] = ()) -> Crawl:
+    """The crawl over the tables under ``base``. With ``shops``, only their pages are read and parsed."""
+    captures, seeds = tables.read_captures(spark, base), tables.read_seeds(spark, base)
+    if shops:
+        captures, seeds = (table.where(F.col("shop").isin(*shops)) for table in (captures, seeds))
+    return crawl(captures, seeds, materialize)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -116,7 +121,12 @@ def _specs_json(shop: F.Column) -> F.Column:
         ),
         F.lit("}"),
     )
-    bengala = js.json_array(F.transform(F.col("specs"), lambda e: F.map_from_arrays(F.array(e["key"]), F.array(e["value"]))))
+    # Built as text, since a feature may have no name and a map key can't be null.
+    entries = F.transform(
+        F.col("specs"),
+        lambda e: F.concat(F.lit("{"), js.json_string(F.coalesce(e["key"], F.lit("null"))), F.lit(":"), js.json_string(e["value"]), F.lit("}")),
+    )
+    bengala = F.coalesce(F.concat(F.lit("["), F.array_join(entries, ","), F.lit("]")), F.lit("null"))
     return F.when(shop == "zulo", zulo).when(shop == "bengala", bengala).otherwise(F.lit("[{}]"))
 
 
@@ -402,7 +412,7 @@ def card_detail_join(spark: SparkSession, base: str) -> DataFrame:
 
 def _shop_offers(shop: str):
     def query(spark: SparkSession, base: str) -> DataFrame:
-        return load_crawl(spark, base).offers.where(F.col("shop") == shop).select(*of.OFFER_COLUMNS)
+        return load_crawl(spark, base, shops=(shop,)).offers.select(*of.OFFER_COLUMNS)
 
     query.__name__ = f"offers_{shop}"
     query.__doc__ = f"Accepted {shop} offers of every capture run."
@@ -418,9 +428,18 @@ offers_zulo = _shop_offers("zulo")
 
 
 def page_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return load_crawl(spark, base).rejects.select(
+    """Rejected product pages, written as a quarantine table and read back from it."""
+    rejects = load_crawl(spark, base).rejects.select(
         "run_id", "shop", "url", "capture_id", F.col("reject_reason").alias("reason")
     )
+    return set_aside(rejects, base, "page_rejects")
+
+
+def set_aside(rows: DataFrame, base: str, job: str) -> DataFrame:
+    """Write what a job holds back as a table of its own, replacing the last one, and read it back."""
+    target = job_dir(rows.sparkSession, input_tag(base), job, "set_aside")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def price_pair(spark: SparkSession, base: str) -> DataFrame:
@@ -495,7 +514,7 @@ def field_defaults(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _bengala_pages(spark: SparkSession, base: str) -> DataFrame:
-    return load_crawl(spark, base).detail.where(F.col("shop") == "bengala")
+    return load_crawl(spark, base, shops=("bengala",)).detail
 
 
 def hex_colors(spark: SparkSession, base: str) -> DataFrame:
@@ -524,8 +543,8 @@ def json_payload(spark: SparkSession, base: str) -> DataFrame:
     return detail.where(F.coalesce(F.schema_of_variant(data).startswith("OBJECT"), F.lit(False))).select(
         "run_id", F.col("href").alias("url"),
         get("name", "string").alias("name"), get("price", "string").alias("price"),
-        F.get_json_object(raw, "$.price_amount").alias("price_amount"),
-        F.get_json_object(raw, "$.price_without_reduction").alias("price_without_reduction"),
+        js.number_text(raw, "price_amount").alias("price_amount"),
+        js.number_text(raw, "price_without_reduction").alias("price_without_reduction"),
         get("reduction", "double").alias("reduction"), get("quantity", "int").alias("quantity"),
         get("description_short", "string").alias("description_short"),
         F.size(get("features", "array<variant>")).cast("int").alias("n_features"),
@@ -536,24 +555,31 @@ def json_payload(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spec_table(spark: SparkSession, base: str) -> DataFrame:
-    ev = load_crawl(spark, base).evaluated.where(F.col("shop") == "zulo")
+    ev = load_crawl(spark, base, shops=("zulo",)).evaluated
     return ev.select("run_id", "url", F.explode("specs").alias("e")).select(
         "run_id", "url", F.col("e.key").alias("name"), F.col("e.value").alias("value")
     )
 
 
 def price_text(spark: SparkSession, base: str) -> DataFrame:
-    ev = load_crawl(spark, base).evaluated.where(F.col("shop").isin("bakkali", "hispa", "zulo"))
+    ev = load_crawl(spark, base, shops=("bakkali", "hispa", "zulo")).evaluated
     return ev.select("run_id", "url", F.col("raw_price").alias("raw_text"), F.col("price_amount").alias("amount"))
 
 
 def strip_tags(spark: SparkSession, base: str) -> DataFrame:
+    """The text of every captured page without its tags. Only rows whose capture id occurs more than
+    once are shuffled to remove copies."""
     captures = tables.read_captures(spark, base).where(F.col("html").isNotNull())
-    return captures.select("capture_id", tx.strip_tags(F.col("html")).alias("text")).dropDuplicates()
+    ids = captures.groupBy("capture_id").count().where("count > 1").select("capture_id")
+    ids = bounded_broadcast(stage(ids))
+    texts = captures.select("capture_id", tx.strip_tags(F.col("html")).alias("text"))
+    return texts.join(ids, "capture_id", "left_anti").union(texts.join(ids, "capture_id", "left_semi").dropDuplicates(["capture_id"]))
 
 
 def shop_feed_export(spark: SparkSession, base: str) -> DataFrame:
-    return feed_records(load_crawl(spark, base, materialize=True)).select("run_id", "shop", "pos", "key_order", "record")
+    """Write the feed of every shop and run, replacing what was there, and read the feeds back."""
+    records = feed_records(load_crawl(spark, base, materialize=True))
+    return _written_feeds(records, job_dir(spark, input_tag(base), "shop_feed_export", "feeds"), ["run_id", "shop"])
 
 
 def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -596,11 +622,11 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_crawl_run(spark: SparkSession, base: str) -> str | None:
-    """The latest run id that has a captured seed page (metadata only, no page parsing)."""
+    """The run that captured a seed page last (metadata only, no page parsing)."""
     captures = tables.read_captures(spark, base, with_html=False).where(F.col("status") == 200)
     seeds = tables.read_seeds(spark, base).select(F.col("seed_url").alias("url"))
-    runs = captures.join(F.broadcast(seeds), "url", "left_semi")
-    return runs.agg(F.max("run_id")).first()[0]
+    runs = captures.join(bounded_broadcast(seeds), "url", "left_semi")
+    return runs.agg(F.max_by("run_id", F.struct("fetched_at", "run_id"))).first()[0]
 
 
 def feed_write(spark: SparkSession, base: str, run_id: str | None = None, target: str | None = None) -> DataFrame:
@@ -612,12 +638,27 @@ def feed_write(spark: SparkSession, base: str, run_id: str | None = None, target
     target = target or job_dir(spark, input_tag(base), "feed_write", "feeds")
     captures = tables.read_captures(spark, base).where(F.col("run_id") == F.lit(run_id))
     records = feed_records(crawl(captures, tables.read_seeds(spark, base), materialize=True))
+    return _written_feeds(records.drop("run_id"), target, ["shop"])
+
+
+# Records per feed file; a longer feed is written as several files by several tasks.
+FEED_FILE_RECORDS = 50_000
+
+
+def _written_feeds(records: DataFrame, target: str, parts: list[str]) -> DataFrame:
+    """Write feeds under ``target``, one folder per shop, and read them back.
+
+    The whole folder is replaced, so a shop without records this time has no file left.
+    """
+    part = F.floor(F.col("pos") / FEED_FILE_RECORDS)
+    columns = [*parts, "pos", "key_order", "record"]
     (
-        records.select("shop", "pos", "key_order", "record")
-        .repartition("shop")
+        records.select(columns)
+        .repartition(*parts, part)
         .write.mode("overwrite")
-        .partitionBy("shop")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*parts)
         .json(target)
     )
-    back = spark.read.schema("pos int, key_order string, record string, shop string").json(target)
-    return back.select("shop", "pos", "key_order", "record")
+    schema = ", ".join(["pos int", "key_order string", "record string", *(f"{name} string" for name in parts)])
+    return records.sparkSession.read.schema(schema).json(target).select(columns)

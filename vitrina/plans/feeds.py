@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions import text as tx
 from vitrina.operators import quality as q
-from vitrina.operators.publish import LoadTables, publish, published, table_counts
-from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, default_targets, snapshot_key, typed_prices
+from vitrina.operators.publish import LoadTables, open_load, publish, published, table_counts
+from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, default_targets, set_aside, snapshot_key, typed_prices
 from vitrina.session import stage
 from vitrina.sources import feeds as fd
 from vitrina.sources import tables
@@ -35,9 +35,9 @@ class FeedLoad:
     @property
     def passing(self) -> DataFrame:
         """Feeds of the shops that pass in their run; with two feeds of one shop, a fail wins."""
-        shop = Window.partitionBy("run_id", "shop_key")
-        shop_passed = F.min(F.col("passed").cast("int")).over(shop) == 1
-        return self.gate.withColumn("shop_passed", shop_passed).where("shop_passed").drop("shop_passed")
+        keys = ["run_id", "shop_key"]
+        passed = self.gate.groupBy(*keys).agg(F.bool_and("passed").alias("all_passed")).where("all_passed")
+        return self.gate.join(passed.select(*keys), keys, "left_semi")
 
 
 def checked_records(valid: DataFrame) -> DataFrame:
@@ -80,10 +80,14 @@ def feed_load_plan(feeds: DataFrame, seed: int = DEFAULT_SAMPLE_SEED, materializ
 
 def feed_load_result(load: FeedLoad) -> DataFrame:
     """Per run and lower-cased header name: verdict, offers loaded, warnings and errors."""
-    g = load.gate.withColumn("offers", F.when(F.col("passed"), F.col("n_elements") - 1).otherwise(F.lit(0)))
-    return g.groupBy("run_id", F.col("shop_key").alias("shop")).agg(
+    return verdicts(load.gate.withColumn("n_offers", F.col("n_elements") - 1))
+
+
+def verdicts(gate: DataFrame) -> DataFrame:
+    """Feeds of one shop and run taken together: all must pass, or none of their offers count."""
+    return gate.groupBy("run_id", F.col("shop_key").alias("shop")).agg(
         F.bool_and("passed").alias("status"),
-        F.sum("offers").cast("bigint").alias("offers"),
+        F.when(F.bool_and("passed"), F.sum("n_offers")).otherwise(0).cast("bigint").alias("offers"),
         F.sum("warnings").cast("int").alias("warnings"),
         F.sum("errors").cast("int").alias("errors"),
     )
@@ -125,8 +129,8 @@ def issue_rows(found: DataFrame, loaded_at: str) -> DataFrame:
     )
 
 
-def run_rows(feeds: DataFrame, manifests: DataFrame | None, load: FeedLoad) -> DataFrame:
-    """Run records of the load: start time from the manifests, else the first file time."""
+def run_starts(feeds: DataFrame, manifests: DataFrame | None) -> DataFrame:
+    """The runs of a load, from file metadata: start time from the manifests, else the first file time."""
     first_file = feeds.groupBy("run_id").agg(F.min("written_at").alias("first_written"))
     runs = first_file
     if manifests is not None:
@@ -134,18 +138,24 @@ def run_rows(feeds: DataFrame, manifests: DataFrame | None, load: FeedLoad) -> D
         runs = runs.join(listed, "run_id", "left")
     else:
         runs = runs.withColumn("started_at", F.lit(None).cast("timestamp"))
-    return runs.join(run_statuses(load), "run_id", "left").select(
-        "run_id", F.coalesce("started_at", "first_written").alias("started_at"),
-        F.coalesce("statuses", F.create_map().cast("map<string,boolean>")).alias("statuses"),
+    return runs.select("run_id", F.coalesce("started_at", "first_written").alias("started_at"))
+
+
+def run_rows(feeds: DataFrame, manifests: DataFrame | None, load: FeedLoad) -> DataFrame:
+    """Run records of the load with the verdicts of their shops."""
+    return run_starts(feeds, manifests).join(run_statuses(load), "run_id", "left").select(
+        "run_id", "started_at", F.coalesce("statuses", F.create_map().cast("map<string,boolean>")).alias("statuses"),
     )
 
 
 def load_tables(feeds: DataFrame, manifests: DataFrame | None, seed: int, loaded_at: str) -> tuple[LoadTables, FeedLoad]:
     """The tables a feed load publishes; the checked feeds are staged, as all of them read those."""
     load = feed_load_plan(feeds, seed, materialize=True)
-    quarantine = load.checked.where(F.col("reason").isNotNull()).select(
-        "run_id", "shop", "path", "reason", F.lit(loaded_at).cast("timestamp").alias("logged_at")
-    )
+    bad = load.checked.where(F.col("reason").isNotNull()).select("run_id", "shop", "path", "reason")
+    if manifests is not None:
+        loaded = feeds.select("run_id").distinct()
+        bad = bad.unionByName(fd.missing_feeds(feeds, manifests).join(loaded, "run_id", "left_semi"))
+    quarantine = bad.withColumn("logged_at", F.lit(loaded_at).cast("timestamp"))
     out = LoadTables(
         runs=run_rows(feeds, manifests, load),
         shop_snapshots=snapshot_rows(load.passing, loaded_at),
@@ -173,32 +183,31 @@ def _feeds(spark: SparkSession, base: str) -> DataFrame:
 def feed_load(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED,
               loaded_at: str | None = None, targets: list[str] | None = None) -> DataFrame:
     """Validate and publish every staged feed; return the verdict per run and shop."""
-    feeds = _feeds(spark, base)
-    stamp = loaded_at or default_loaded_at(feeds.select("written_at"))
-    load, plan = load_tables(feeds, tables.read_manifests(spark, base), seed, stamp)
-    publish(load, targets or default_targets(spark, base, "feed_load"))
-    return feed_load_result(plan)
+    return feed_load_result(_load(spark, base, seed, loaded_at, targets or default_targets(spark, base, "feed_load"))[1])
+
+
+def _load(spark: SparkSession, base: str, seed: int, loaded_at: str | None, targets: list[str]) -> tuple[LoadTables, FeedLoad]:
+    """Record the runs in every target, then read, judge and publish their feeds."""
+    feeds, manifests = _feeds(spark, base), tables.read_manifests(spark, base)
+    load_id = open_load(run_starts(feeds.drop("body"), manifests), targets)
+    load, plan = load_tables(feeds, manifests, seed, loaded_at or default_loaded_at(feeds.select("written_at")))
+    publish(load, targets, load_id)
+    return load, plan
 
 
 def multi_target_publish(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED,
                          loaded_at: str | None = None, targets: list[str] | None = None) -> DataFrame:
     """Publish the feed load to every target and report the rows each table holds there."""
-    feeds = _feeds(spark, base)
-    stamp = loaded_at or default_loaded_at(feeds.select("written_at"))
-    load, _ = load_tables(feeds, tables.read_manifests(spark, base), seed, stamp)
     targets = targets or default_targets(spark, base, "multi_target_publish")
-    publish(load, targets)
+    load, _ = _load(spark, base, seed, loaded_at, targets)
     return table_counts(spark, targets, load)
 
 
 def _published(table: str):
     def query(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED,
               loaded_at: str | None = None, targets: list[str] | None = None) -> DataFrame:
-        feeds = _feeds(spark, base)
-        stamp = loaded_at or default_loaded_at(feeds.select("written_at"))
-        load, _ = load_tables(feeds, tables.read_manifests(spark, base), seed, stamp)
         targets = targets or default_targets(spark, base, "feed_load")
-        publish(load, targets)
+        load, _ = _load(spark, base, seed, loaded_at, targets)
         return published(spark, targets[0], table, load.runs.select("run_id"), load.get(table).schema)
 
     return query
@@ -225,11 +234,11 @@ def run_status_update(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 
 def run_open(spark: SparkSession, base: str) -> DataFrame:
-    """Run records as opened before any feed is read: earliest start and empty statuses."""
-    manifests = tables.read_manifests(spark, base)
-    return manifests.groupBy("run_id").agg(F.min("started_at").alias("started_at")).select(
-        "run_id", "started_at", F.create_map().cast("map<string,boolean>").alias("statuses")
-    )
+    """Record every listed run with its earliest start and empty statuses, and read the records back."""
+    runs = tables.read_manifests(spark, base).groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+    targets = default_targets(spark, base, "run_open", 1)
+    open_load(runs, targets)
+    return published(spark, targets[0], "runs", runs)
 
 
 def run_status_map(spark: SparkSession, base: str) -> DataFrame:
@@ -248,16 +257,17 @@ def shop_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gate_semi_join(spark: SparkSession, base: str) -> DataFrame:
+    """Offers of shops that pass; the offers held back are counted in a table beside them."""
     plan = feed_load_plan(_feeds(spark, base))
+    set_aside(held_back_offers(plan), base, "gate_semi_join")
     return offer_rows(plan.passing).select("run_id", "shop", "pos", "url")
 
 
-def held_back_offers(spark: SparkSession, base: str) -> DataFrame:
-    """Offers held back per run and shop because the shop's feed failed the gate."""
-    g = feed_load_plan(_feeds(spark, base)).gate.where(~F.col("passed"))
-    return g.groupBy("run_id", F.col("shop_key").alias("shop")).agg(
-        F.sum(F.col("n_elements") - 1).cast("bigint").alias("held_back")
-    )
+def held_back_offers(plan: FeedLoad) -> DataFrame:
+    """Offers held back per run and shop because a feed of the shop failed the gate."""
+    return plan.gate.groupBy("run_id", F.col("shop_key").alias("shop")).agg(
+        F.bool_and("passed").alias("passed"), F.sum(F.col("n_elements") - 1).cast("bigint").alias("held_back")
+    ).where("not passed").drop("passed")
 
 
 def lineage_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -273,7 +283,11 @@ def sample_one(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED)
 
 
 def feed_read(spark: SparkSession, base: str) -> DataFrame:
-    return fd.feed_read(_feeds(spark, base))
+    """Elements of every readable feed; unreadable feeds go to a table of their own with the reason."""
+    feeds = _feeds(spark, base)
+    unreadable = fd.with_checks(fd.parse_feeds(feeds), DEFAULT_SAMPLE_SEED).where("elements is null")
+    set_aside(unreadable.select("path", "run_id", "shop", "reason"), base, "feed_read")
+    return fd.feed_read(feeds)
 
 
 def feed_split(spark: SparkSession, base: str) -> DataFrame:
@@ -281,7 +295,8 @@ def feed_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
-    return fd.feed_quarantine(_feeds(spark, base), tables.read_manifests(spark, base), seed)
+    """Feeds set aside, written as a quarantine table and read back from it."""
+    return set_aside(fd.feed_quarantine(_feeds(spark, base), tables.read_manifests(spark, base), seed), base, "feed_quarantine")
 
 
 def _all_entries(spark: SparkSession, base: str) -> DataFrame:

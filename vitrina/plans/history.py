@@ -70,11 +70,11 @@ def price_history(spark: SparkSession, base: str) -> DataFrame:
     w = Window.partitionBy("shop", "url").orderBy("observed_at", "run_id")
     prev = F.lag("price").over(w)
     return per_url.select(
-        "shop", "url", "run_id", "observed_at", "price", prev.alias("previous_price"),
+        "shop", "url", "run_id", "observed_at", "price", prev.alias("previous_price"), "sold_out",
     ).withColumn(
         "changed", F.when(F.col("price").isNotNull() & F.col("previous_price").isNotNull(),
                           F.col("price") != F.col("previous_price"))
-    ).join(per_url.select("shop", "url", "run_id", "sold_out"), ["shop", "url", "run_id"])
+    ).select("shop", "url", "run_id", "observed_at", "price", "previous_price", "changed", "sold_out")
 
 
 def stock_history(spark: SparkSession, base: str) -> DataFrame:

@@ -42,12 +42,14 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session), the warehouse folder is used as the base, which
-    is the session's own shared location, and the checkpoint folder is set under it.
+    A local session may leave the setting out; its warehouse folder then serves. A cluster session
+    may not: executors could not read what others wrote.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_vitrina_checkpoints"
     if not sc.getCheckpointDir():

@@ -38,15 +38,16 @@ def latest_order() -> F.Column:
 
 
 def capture_latest(captures: DataFrame) -> DataFrame:
-    """Per run and exact URL with a status-200 capture: the latest such capture and the attempts."""
-    rows = with_content_hash(captures)
-    distinct_row = F.struct(*[c for c in META_COLUMNS if c not in ("run_id", "url")], "html_md5")
+    """Per run and exact URL with a status-200 capture: the latest such capture and the attempts.
+
+    Rows with one capture id are copies of each other, so page bodies aren't read.
+    """
     return (
-        rows.groupBy("run_id", "url")
+        captures.groupBy("run_id", "url")
         .agg(
             F.max_by(F.when(F.col("status") == 200, F.struct("capture_id", "fetched_at")),
                      F.when(F.col("status") == 200, latest_order())).alias("best"),
-            F.count_distinct(distinct_row).cast("int").alias("attempts"),
+            F.count_distinct("capture_id").cast("int").alias("attempts"),
         )
         .where(F.col("best").isNotNull())
         .select("run_id", "url", "best.capture_id", "best.fetched_at", "attempts")

@@ -99,20 +99,23 @@ def feed_split(feeds: DataFrame) -> DataFrame:
 
 
 def feed_quarantine(feeds: DataFrame, manifests: DataFrame, seed: int = 0) -> DataFrame:
-    """Feeds set aside, with the first reason that applies; expected feeds with no file are missing.
-
-    Expected feeds are the six shops for every manifest of source ``feeds``; they are generated
-    per manifest row with ``explode``, not by joining runs to shops.
-    """
+    """Feeds set aside, with the first reason that applies; expected feeds with no file are missing."""
     checked = with_checks(parse_feeds(feeds), seed)
     bad = checked.where(F.col("reason").isNotNull()).select("run_id", "shop", "path", "reason")
+    return bad.unionByName(missing_feeds(feeds, manifests))
+
+
+def missing_feeds(feeds: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Expected feeds without a file: the six shops for every manifest of source ``feeds``.
+
+    They are generated per manifest row with ``explode``, not by joining runs to shops.
+    """
     expected = (
         manifests.where(F.col("source") == "feeds")
         .select("run_id", F.explode(F.array(*[F.lit(s) for s in SHOPS])).alias("shop"))
         .distinct()
     )
     present = feeds.select("run_id", "shop").distinct()
-    absent = expected.join(present, ["run_id", "shop"], "left_anti").select(
+    return expected.join(present, ["run_id", "shop"], "left_anti").select(
         "run_id", "shop", F.lit(None).cast("string").alias("path"), F.lit("missing").alias("reason")
     )
-    return bad.unionByName(absent)

@@ -43,6 +43,8 @@ def table_path(base: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, base: str, name: str, columns: dict[str, str]) -> DataFrame:
+    """Read a table; times are read and written as UTC in the session from here on."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(base, name))
     return df.select([F.col(c).cast(t).alias(c) for c, t in columns.items()])
 

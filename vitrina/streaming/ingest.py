@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import frontier as fr
 from vitrina.operators import offers as of
-from vitrina.operators.publish import TABLE_PARTITIONS, publish, read_table, write_table
+from vitrina.operators.joins import bounded_broadcast
+from vitrina.operators.publish import DATA_TABLES, publish, read_table, write_table
 from vitrina.plans import crawl as cr
 from vitrina.plans import feeds as fl
-from vitrina.session import input_tag, job_dir
+from vitrina.session import input_tag, job_dir, stage
 from vitrina.sources import tables
 
 
@@ -41,23 +42,27 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-RUN_SCHEMA = "run_id string, started_at timestamp, statuses map<string,boolean>"
-
 # ---------------------------------------------------------------------------------------------
 # Capture runs from manifests
 # ---------------------------------------------------------------------------------------------
 
 def publish_due_runs(batch: DataFrame, spark: SparkSession, base: str, targets: list[str], seed: int,
                      loaded_at: str) -> None:
-    """Publish the finished capture runs listed in one batch of manifests, each exactly once."""
+    """Publish the finished capture runs listed in one batch of manifests, each exactly once.
+
+    A run is done when every target has its statuses, which are written last; a run that a crash
+    left half-published is published anew.
+    """
     due = batch.where((F.col("source") == "captures") & F.col("finished_at").isNotNull()).select("run_id").distinct()
-    runs_path = f"{targets[0]}/runs"
-    if _exists(spark, runs_path):
-        done = read_table(spark, targets[0], "runs", RUN_SCHEMA).where(F.size("statuses") > 0).select("run_id")
+    if all(_exists(spark, f"{target}/runs") for target in targets):
+        done = due
+        for target in targets:
+            done = done.join(read_table(spark, target, "runs").where(F.size("statuses") > 0), "run_id", "left_semi")
         due = due.join(done, "run_id", "left_anti")
+    due = stage(due)
     if due.isEmpty():
         return
-    captures = tables.read_captures(spark, base).join(F.broadcast(due), "run_id", "left_semi")
+    captures = tables.read_captures(spark, base).join(bounded_broadcast(due), "run_id", "left_semi")
     c = cr.crawl(captures, tables.read_seeds(spark, base), materialize=True)
     load, _ = cr.catalog_tables(c, seed, loaded_at)
     publish(load, targets)
@@ -77,6 +82,8 @@ def incremental_ingest(spark: SparkSession, base: str, seed: int = cr.DEFAULT_SA
     due = tables.read_manifests(spark, base).where(
         (F.col("source") == "captures") & F.col("finished_at").isNotNull()
     ).select("run_id").distinct()
+    if not _exists(spark, f"{targets[0]}/runs"):
+        return spark.createDataFrame([], cr.PUBLISHED_OFFER_SCHEMA)
     offers = read_table(spark, targets[0], "offers", cr.PUBLISHED_OFFER_SCHEMA).join(due, "run_id", "left_semi")
     return offers.select(*of.OFFER_COLUMNS, "snapshot_id")
 
@@ -88,44 +95,64 @@ def incremental_ingest(spark: SparkSession, base: str, seed: int = cr.DEFAULT_SA
 GATE_TABLE = "feed_gate"
 
 
-def load_feed_batch(batch: DataFrame, spark: SparkSession, targets: list[str], seed: int, loaded_at: str) -> None:
-    """Validate and load the files of one batch; then refresh the statuses of the runs they touch."""
-    root = targets[0]
-    fresh = batch
+# All batches of a stream belong to one load; each batch has partitions of its own.
+STREAM_LOAD = "stream"
+
+
+def load_feed_batch(batch: DataFrame, batch_id: int, spark: SparkSession, targets: list[str], seed: int, loaded_at: str) -> None:
+    """Validate and load the files of one batch; then refresh the statuses of the runs they touch.
+
+    Whatever a batch writes lies in partitions named after it. A batch that is run again after a
+    crash, at any point and in any target, overwrites them with the same rows.
+    """
+    root, fresh = targets[0], batch
     if _exists(spark, f"{root}/{GATE_TABLE}"):
-        seen = spark.read.parquet(f"{root}/{GATE_TABLE}").select("path")
+        seen = _gate(spark, root).where(F.col("batch") != batch_id).select("path")
         fresh = batch.join(seen, "path", "left_anti")
-    fresh = fresh.persist()
+    fresh = stage(fresh)
     if fresh.isEmpty():
-        fresh.unpersist()
         return
     load, plan = fl.load_tables(fresh, None, seed, loaded_at)
-    verdicts = plan.checked.select(
-        "run_id", "path", F.lower("name").alias("shop_key"), "reason",
-    ).join(plan.gate.select("path", "passed", "warnings", "errors",
-                            (F.col("n_elements") - 1).alias("n_offers")), "path", "left")
-    for t in targets:
-        for name in ("shop_snapshots", "offers", "issues", "quarantine"):
-            _append(load.get(name), t, name)
-        verdicts.write.mode("append").partitionBy("run_id").parquet(f"{t}/{GATE_TABLE}")
+    gate = plan.checked.select("run_id", "path", "written_at", F.lower("name").alias("shop_key"), "reason").join(
+        plan.gate.select("path", "passed", "warnings", "errors", (F.col("n_elements") - 1).alias("n_offers")), "path", "left"
+    ).withColumn("batch", F.lit(batch_id))
+    gate = stage(gate)
+    for target in targets:
+        for name in DATA_TABLES:
+            write_table(load.get(name).withColumn("batch", F.lit(batch_id)), target, name, STREAM_LOAD, "batch")
+        (gate.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "run_id").parquet(f"{target}/{GATE_TABLE}"))
     touched = fresh.select("run_id").distinct()
-    all_verdicts = spark.read.parquet(f"{root}/{GATE_TABLE}").join(touched, "run_id", "left_semi")
-    statuses = all_verdicts.where(F.col("reason").isNull()).groupBy("run_id", "shop_key").agg(
-        F.bool_and("passed").alias("passed")
-    ).groupBy("run_id").agg(
+    known = _gate(spark, root).join(touched, "run_id", "left_semi")
+    passed = known.where(F.col("reason").isNull()).groupBy("run_id", "shop_key").agg(F.bool_and("passed").alias("passed"))
+    statuses = passed.groupBy("run_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("shop_key", "passed")))).alias("statuses")
     )
-    first = fresh.groupBy("run_id").agg(F.min("written_at").alias("started_at"))
-    runs = touched.join(first, "run_id", "left").join(statuses, "run_id", "left").select(
+    runs = known.groupBy("run_id").agg(F.min("written_at").alias("started_at")).join(statuses, "run_id", "left").select(
         "run_id", "started_at", F.coalesce("statuses", F.create_map().cast("map<string,boolean>")).alias("statuses")
     )
-    for t in targets:
-        write_table(runs, t, "runs")
-    fresh.unpersist()
+    runs = stage(runs)
+    for target in targets:
+        write_table(runs, target, "runs", STREAM_LOAD)
+
+
+GATE_SCHEMA = (
+    "path string, written_at timestamp, shop_key string, reason string, passed boolean, warnings int, errors int, "
+    "n_offers int, batch long, run_id string"
+)
 
 
-def _append(df: DataFrame, target: str, name: str) -> None:
-    df.write.mode("append").partitionBy(*TABLE_PARTITIONS[name]).parquet(f"{target}/{name}")
+def _gate(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(GATE_SCHEMA).parquet(f"{target}/{GATE_TABLE}")
+
+
+def streamed_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A table of the feed stream. Offers and snapshots of a shop whose later feed failed don't count."""
+    rows = read_table(spark, target, name)
+    if name not in ("offers", "shop_snapshots"):
+        return rows
+    passed = read_table(spark, target, "runs").select("run_id", F.explode("statuses").alias("shop", "passed")).where("passed")
+    return rows.join(passed, ["run_id", "shop"], "left_semi")
 
 
 def feed_stream_load(spark: SparkSession, base: str, seed: int = cr.DEFAULT_SAMPLE_SEED,
@@ -137,14 +164,10 @@ def feed_stream_load(spark: SparkSession, base: str, seed: int = cr.DEFAULT_SAMP
     checkpoint = checkpoint or f"{root}/checkpoint"
     stamp = loaded_at or fl.default_loaded_at(tables.read_feeds(spark, base).select("written_at"))
     stream = _stream(spark, base, "feed_files")
-    _run(stream.writeStream.foreachBatch(lambda b, _id: load_feed_batch(b, spark, targets, seed, stamp)), checkpoint)
-    v = spark.read.parquet(f"{targets[0]}/{GATE_TABLE}").where(F.col("reason").isNull())
-    return v.groupBy("run_id", F.col("shop_key").alias("shop")).agg(
-        F.bool_and("passed").alias("status"),
-        F.sum(F.when(F.col("passed"), F.col("n_offers")).otherwise(F.lit(0))).cast("bigint").alias("offers"),
-        F.sum("warnings").cast("int").alias("warnings"),
-        F.sum("errors").cast("int").alias("errors"),
-    )
+    _run(stream.writeStream.foreachBatch(lambda b, number: load_feed_batch(b, number, spark, targets, seed, stamp)), checkpoint)
+    if not _exists(spark, f"{targets[0]}/{GATE_TABLE}"):
+        return fl.verdicts(spark.createDataFrame([], GATE_SCHEMA))
+    return fl.verdicts(_gate(spark, targets[0]).where(F.col("reason").isNull()))
 
 
 # ---------------------------------------------------------------------------------------------
