@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 END = 2
 # Pieces that wait in a task to be placed together.
 WAITING = 4096
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -38,18 +39,18 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Little-endian 32-bit ids of each text, without an end mark."""
         split = [(text or "").encode().lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
+        new = list(set().union(*split).difference(self.known))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(part, found, strict=True))
+            self.known.update(zip(part, (pack_ids(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
 
