@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -14,6 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 END = 2
+# A full stop or comma that ends a word is a token of its own, so the word can be encoded without it.
+STOP = re.compile(rb"[.,](?<=[a-z][.,])(?=\s)")
 # Pieces that wait in a task to be placed together.
 WAITING = 4096
 CACHED_WORDS = 1_000_000
@@ -43,7 +46,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Little-endian 32-bit ids of each text, without an end mark."""
-        split = [(text or "").encode().lower().split() for text in texts]
+        split = [STOP.sub(rb" \g<0>", (text or "").encode().lower()).split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
