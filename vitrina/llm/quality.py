@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BINS = 64
+STATISTICS = 16
 _LETTERS = np.array([chr(code).isalpha() or code >= 128 for code in range(256)])
 
 
@@ -19,7 +20,7 @@ def statistics(text: str | None) -> list[float]:
     data = (text or "").encode("utf-8", "surrogatepass")
     words = data.split()
     if not words:
-        return [0.0] * 16
+        return [0.0] * STATISTICS
     codes = np.bincount(np.frombuffer(data, np.uint8), minlength=256) / len(data)
     counts = Counter(words)
     lines = data.split(b"\n")
@@ -120,7 +121,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Trees
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", described("text").alias("table")).toPandas()
     rows = rows.sort_values("doc_id")
-    table = np.array(rows["table"].tolist(), float).reshape(len(rows), -1)
+    table = np.array(rows["table"].tolist(), float).reshape(-1, STATISTICS)
     return fit_trees(table, rows["quality"].to_numpy(float))
 
 
@@ -129,6 +130,6 @@ def quality_score(text: Column, model: Trees) -> Column:
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(np.array([statistics(text) for text in texts], float).reshape(len(texts), -1)))
+        return pd.Series(model.scores(np.array([statistics(text) for text in texts], float).reshape(-1, STATISTICS)))
 
     return scored(text)
