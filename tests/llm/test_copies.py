@@ -48,6 +48,14 @@ def test_exact_copies(docs):
         assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_copies_without_an_id(spark):
+    rows = [(None, "a"), (4, "a"), (4, "a"), (None, "b"), (9, "c")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "keep_id", "group_size", "kept")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(
+        map(str, [(None, 4, 3, False), (4, 4, 3, True), (4, 4, 3, True), (None, None, 1, True), (9, 9, 1, True)])
+    )
+
+
 def test_an_index_keeps_what_earlier_loads_brought(spark, scratch):
     index = exact_dedup.DigestIndex(spark, f"{scratch}/index", 4)
     for load in ([(5, b"a"), (6, b"a"), (7, b"b")], [(1, b"a"), (2, b"c")]):

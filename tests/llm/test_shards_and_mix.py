@@ -38,6 +38,13 @@ def test_odd_documents_get_shards(docs, nothing):
     assert sharding.shard_documents(nothing).count() == 0
 
 
+def test_repeated_rows_and_rows_without_an_id_get_one_place_each(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted(str(row.doc_id) for row in found) == ["1", "1", "1", "None", "None"]
+    assert len({(row.shard, row.slot) for row in found}) == 5
+
+
 def test_mix_approaches_the_weights(spark):
     frame = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 10 > 0, F.lit("big")).alias("source"), F.lit(1).alias("copy")

@@ -52,21 +52,22 @@ def exact_duplicates(docs: DataFrame, loads: int = 2) -> DataFrame:
     A new index takes the documents in ``loads`` loads, in order of ``doc_id``, so that the row
     with the smallest ``doc_id`` stays. Returns one row per input row: ``doc_id``, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text. Null, empty and blank
-    texts are texts like others; rows that repeat a ``doc_id`` with one text are both marked kept.
+    texts are texts like others; rows that repeat a ``doc_id`` with one text are both marked kept. A
+    row without ``doc_id`` stays only if no row of its text has one; ``keep_id`` is null then.
     """
     spark = docs.sparkSession
     seen = written(digests(docs), "digests")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = DigestIndex(spark, job_dir(spark, "digest_index", uuid.uuid4().hex), buckets)
-    low, high = seen.agg(F.min("doc_id"), F.max("doc_id")).first()
-    if low is not None:
-        edges = [low + (high + 1 - low) * part // loads for part in range(loads + 1)]
-        for start, end in zip(edges[:-1], edges[1:], strict=True):
-            index.add(seen.where((F.col("doc_id") >= start) & (F.col("doc_id") < end)))
+    low, high = seen.agg(*(F.coalesce(end("doc_id"), F.lit(0)) for end in (F.min, F.max))).first()
+    edges = [low + (high + 1 - low) * part // loads for part in range(loads + 1)]
+    place = F.coalesce("doc_id", F.lit(high))
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        index.add(seen.where((place >= start) & (place < end)))
     sizes = seen.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
     groups = written(index.table().hint("merge").join(sizes, "digest"), "groups")
     return seen.join(groups, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 

@@ -79,15 +79,17 @@ def _evened(state: DataFrame, shards: int, capacity: float, spread: int) -> Data
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Put documents into ``shards`` shards of nearly equal bytes, equal texts together where they fit.
 
-    ``docs`` needs a unique ``doc_id`` and ``text``; other columns are ignored. A document's size is
-    its UTF-8 bytes plus 8 for its id; a null text counts as none. Returns ``doc_id``, ``size``,
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document's size is its UTF-8
+    bytes plus 8 for its id; a null text counts as none. Repeated rows and rows without an id are
+    placed like others. Returns one row per input row: ``doc_id``, ``size``,
     ``text_crc32``, ``law`` (``bytes``: sizes are kept near equal), ``shard``, ``slot`` (its place in
     the shard, from 0 without gaps) and ``grown_shard`` (null: a further shard deals all rows anew).
     """
     text = F.coalesce("text", F.lit(""))
     items = written(
         docs.select(
-            F.col("doc_id").cast("long").alias("item"),
+            F.monotonically_increasing_id().alias("item"),
+            F.col("doc_id").cast("long").alias("doc_id"),
             (F.octet_length(text) + 8).cast("long").alias("size"),
             F.xxhash64(text, F.octet_length(text)).alias("link"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
@@ -97,5 +99,5 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     placed = balanced_shards(items, shards).withColumn("step", F.floor(F.col("item") / ROWS_PER_STEP))
     slots = with_running_total(placed, "slot", F.lit(1), ["shard"], ["step"], [F.col("item")])
     return slots.select(
-        F.col("item").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
     )
