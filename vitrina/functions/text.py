@@ -64,6 +64,21 @@ def ascii_fold(c: Column) -> Column:
     return F.translate(out, _FOLD_SRC, _FOLD_DST)
 
 
+def _marked_letters() -> tuple[str, str]:
+    """Characters that Unicode takes apart into one character and combining marks, and that character."""
+    apart = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0xC0, 0xAC00)}
+    bare = {char: parts[0] for char, parts in apart.items() if len(parts) > 1 and all(unicodedata.category(mark)[0] == "M" for mark in parts[1:])}
+    return "".join(bare), "".join(bare.values())
+
+
+_MARKED, _BARE = _marked_letters()
+
+
+def remove_marks(c: Column) -> Column:
+    """The text without accents and other combining marks, in any script."""
+    return F.regexp_replace(F.translate(c, _MARKED, _BARE), r"\p{M}+", "")
+
+
 def unicode_strip(c: Column) -> Column:
     """Remove Unicode white space at both ends (Spark's trim only removes spaces)."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
