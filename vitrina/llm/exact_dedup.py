@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.tables import written
+from vitrina.llm.tables import small, written
 from vitrina.session import job_dir
 
 
@@ -72,5 +72,16 @@ def exact_duplicates(docs: DataFrame, loads: int = 2) -> DataFrame:
 
 
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, each once, with all their columns."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The documents whose ``doc_id`` is in ``ids``, each once, with all their columns.
+
+    Rows without an id are left out. Texts stay where they are read: the ids that are left out or
+    repeated are found first, and sent to all tasks when they are few.
+    """
+    found = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    found = found.join(ids.select("doc_id", F.lit(True).alias("wanted")).distinct(), "doc_id", "left")
+    special = small(found.where("doc_id is not null and (wanted is null or rows > 1)"))
+    once = docs.where("doc_id is not null").join(special.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = special.where("wanted and rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))

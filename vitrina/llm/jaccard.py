@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.graph import components
 from vitrina.llm.hashing import mix, shingle_set
-from vitrina.llm.tables import written
+from vitrina.llm.tables import small, written
 
 BITMAP_WORDS = 16
 # Sets compared with each other in one step of a task; larger buckets are split into such blocks.
@@ -240,13 +240,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     """Keep the pairs of nodes whose texts really are similar."""
     pairs = written(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-    texts = docs.select("doc_id", "text").join(_small(wanted), "doc_id").groupBy("node").agg(F.max("text").alias("text"))
+    texts = docs.select("doc_id", "text").join(small(wanted), "doc_id").groupBy("node").agg(F.max("text").alias("text"))
     texts = written(texts, "texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
     return written(both.mapInArrow(_same(words, percent), "a long, b long"), "verified")
-
-
-def _small(ids: DataFrame, limit: int = 1_000_000) -> DataFrame:
-    """Broadcast a table of ids after checking that it has at most ``limit`` rows of 16 bytes."""
-    ids = written(ids, "ids")
-    return F.broadcast(ids) if ids.count() <= limit else ids

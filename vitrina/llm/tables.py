@@ -23,6 +23,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small(ids: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Broadcast a table of ids after checking that it has at most ``limit`` rows of 16 bytes."""
+    ids = written(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= limit else ids
+
+
 def with_running_total(
     rows: DataFrame, name: str, value: Column, groups: list[str], steps: list[str], order: list[Column]
 ) -> DataFrame:
