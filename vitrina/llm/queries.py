@@ -13,9 +13,12 @@ from vitrina.sources.tables import table_path
 
 # Documents scored at least this good are kept.
 GOOD = 0.3
+BATCH_BYTES = "4m"
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents. From here on the session hands texts to Python a few megabytes at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(table_path(base, "documents"))
 
 
