@@ -61,6 +61,21 @@ def test_forward_sums_all_segmentations():
         assert np.allclose(got, want * language.SCALE ** len(marked))
 
 
+def test_long_unbroken_runs_are_learned_and_scored():
+    """Scripts without spaces give words of hundreds of characters. The texts are made up."""
+    run, other = ("".join(chr(start + i * 7 % 400) for i in range(200)) for start in (0x4E00, 0x6E00))
+    pieces = ["^", *"abcdefgh", "^ab", "^ef", *run[:40]]
+    counts = {"aa": {"abcd": 50, "ab": 20}, "ee": {"efgh": 50, "ef": 20}, "zh": {run: 3, run[:90]: 2}}
+    model = language.fit_pieces(counts, pieces)
+    assert np.isfinite(model.chances).all() and np.allclose(model.chances.sum(axis=0), 1)
+    assert np.isfinite(model.word_scores([run, other, other[:60], "ab"])).all()
+    latin = language.fit_pieces({name: counts[name] for name in ("aa", "ee")}, pieces)
+    texts = [f"{run} efgh efgh ef", f"{run} abcd ab", run, "efgh", other * 3 + " ef efgh"]
+    found = language.judged(texts, latin)
+    assert [found[i][0] for i in (0, 1, 3, 4)] == ["ee", "aa", "ee", "ee"] and all(0 < score <= 1 for _, score in found)
+    assert language.judged([run], model)[0][0] == "zh"
+
+
 def test_languages_of_all_documents(docs, nothing):
     vocabulary = language.default_vocabulary()
     known = language.fit_languages(docs.where("doc_id % 2 = 0"), vocabulary)

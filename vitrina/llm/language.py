@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST_PIECE = 12
-# Longer words are scored in parts of this many characters, which keeps the sums within range.
+# Longer words are scored in parts of this many characters, which bounds the memory of one word.
 LONGEST_WORD = 200
 # Each character's share is scaled by this factor in every language, which cancels out.
 SCALE = 16.0
+# After so many characters a word's sums are counted in a new unit, so that they stay within range.
+UNIT_LENGTH = 16
 CACHED_WORDS = 500_000
 
 
@@ -58,7 +60,8 @@ class PieceModel:
         if new:
             start = len(self.cache)
             self.cache.update(zip(new, range(start, start + len(new)), strict=True))
-            self.known = [np.concatenate([*self.known, np.log(forward(lattice(new, self.table), self.chances)[1])])]
+            _, whole, units = forward(lat := lattice(new, self.table), self.chances)
+            self.known = [np.concatenate([*self.known, np.log(whole) + units[lat.first + lat.lengths]])]
         return self.known[0][np.fromiter(map(self.cache.__getitem__, words), np.int64, len(words))]
 
 
@@ -72,6 +75,11 @@ class Lattice:
     piece: np.ndarray
     lengths: np.ndarray
 
+    @property
+    def first(self) -> np.ndarray:
+        """Where each word begins in a list of the positions of all words, ends included."""
+        return np.cumsum(self.lengths + 1) - self.lengths - 1
+
 
 def _codes(texts: list[str]) -> np.ndarray:
     return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
@@ -126,29 +134,42 @@ def lattice(words: list[str], table: PieceTable) -> Lattice:
     return Lattice(*(column[order] for column in spans), lengths)
 
 
-def forward(lat: Lattice, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums over all segmentations up to each position, and of the whole words."""
-    count, longest = len(lat.lengths), int(lat.lengths.max(initial=0))
-    sums = np.zeros((count, longest + 1, chances.shape[1]))
-    sums[:, 0] = 1.0
+def forward(lat: Lattice, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums over all segmentations up to each position, those of the whole words, and the units' logarithms.
+
+    Positions are those of ``Lattice.first``. The sum at a position is counted in a unit of its own,
+    which is 1 in words of fewer than ``UNIT_LENGTH`` characters.
+    """
+    first = lat.first
+    sums = np.zeros((int((lat.lengths + 1).sum()), chances.shape[1]))
+    sums[first] = 1.0
+    units = np.zeros_like(sums)
+    longest, reach = int(lat.lengths.max(initial=0)), int((lat.end - lat.start).max(initial=1))
     bounds = np.searchsorted(lat.end, np.arange(1, longest + 2))
     for end in range(1, longest + 1):
         part = slice(bounds[end - 1], bounds[end])
         word, start = lat.word[part], lat.start[part]
         if not len(word):
             continue
-        terms = sums[word, start] * chances[lat.piece[part]] * (SCALE ** (end - start))[:, None]
-        first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-        sums[word[first], end] = np.add.reduceat(terms, first)
-    return sums, sums[np.arange(count), lat.lengths]
-
-
-def backward(lat: Lattice, chances: np.ndarray) -> np.ndarray:
-    """Sums over all segmentations from each position to the end of the word."""
+        terms = sums[first[word] + start] * chances[lat.piece[part]] * (SCALE ** (end - start))[:, None]
+        new = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+        here = first[word[new]] + end
+        sums[here] = np.add.reduceat(terms, new)
+        units[here] = units[here - 1]
+        if end % max(UNIT_LENGTH, reach) == 0:
+            # All positions where a later piece may start change to the new unit.
+            near, unit = here[:, None] - np.arange(reach), sums[here][:, None]
+            sums[near] /= unit
+            units[near] += np.log(unit)
+    return sums, sums[first + lat.lengths], units
+
+
+def backward(lat: Lattice, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``forward``, with positions counted from the end of each word."""
     flipped = Lattice(lat.word, lat.lengths[lat.word] - lat.end, lat.lengths[lat.word] - lat.start, lat.piece, lat.lengths)
     order = np.lexsort((flipped.word, flipped.end))
     flipped = Lattice(*(getattr(flipped, name)[order] for name in ("word", "start", "end", "piece")), lat.lengths)
-    return forward(flipped, chances)[0]
+    return forward(flipped, chances)
 
 
 def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], passes: int = 3, floor: float = 1e-7) -> PieceModel:
@@ -160,11 +181,12 @@ def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], passes: int
         weights = np.array(list(counts[language].values()), float)
         chances = np.full((len(pieces) + 1, 1), 1.0 / (len(pieces) + 1))
         lat = lattice(words, table)
+        first = lat.first[lat.word]
+        last = first + lat.lengths[lat.word]
         for _ in range(passes if words else 0):
-            ahead, whole = forward(lat, chances)
-            behind = backward(lat, chances)
-            share = ahead[lat.word, lat.start, 0] * chances[lat.piece, 0] * SCALE ** (lat.end - lat.start)
-            share *= behind[lat.word, lat.lengths[lat.word] - lat.end, 0] / whole[lat.word, 0]
+            ahead, behind = (np.log(sums[:, 0]) + units[:, 0] for sums, _, units in (forward(lat, chances), backward(lat, chances)))
+            share = ahead[first + lat.start] + behind[last - lat.end] - ahead[last]
+            share = np.exp(share + np.log(chances[lat.piece, 0] * SCALE ** (lat.end - lat.start)))
             expected = np.bincount(lat.piece, share * weights[lat.word], len(pieces) + 1)
             chances = (expected / expected.sum() + floor)[:, None]
             chances /= chances.sum()
