@@ -76,6 +76,15 @@ def test_long_unbroken_runs_are_learned_and_scored():
     assert language.judged([run], model)[0][0] == "zh"
 
 
+def test_long_pieces_and_the_ends_of_long_words_count():
+    pieces = language.read_pieces(language.default_vocabulary())
+    longest = max(pieces, key=len)
+    assert len(longest) > 12
+    assert pieces.index(longest) in language.lattice([longest.removeprefix("^")], language.PieceTable(pieces)).piece
+    model = language.fit_pieces({"aa": {"a" * 200 + "b" * 200: 1}}, ["a", "b"])
+    assert np.allclose(model.chances[0], model.chances[1])
+
+
 def test_languages_of_all_documents(docs, nothing):
     vocabulary = language.default_vocabulary()
     known = language.fit_languages(docs.where("doc_id % 2 = 0"), vocabulary)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
-LONGEST_PIECE = 12
 # Longer words are scored in parts of this many characters, which bounds the memory of one word.
 LONGEST_WORD = 200
 # Each character's share is scaled by this factor in every language, which cancels out.
@@ -34,7 +34,7 @@ def read_pieces(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(number).replace("▁", "^").lower() for number in range(model.get_piece_size()))
-    return sorted({piece for piece in pieces if piece.removeprefix("^").isalpha() and len(piece) <= LONGEST_PIECE})
+    return sorted({piece for piece in pieces if piece.removeprefix("^").isalpha()})
 
 
 @dataclass
@@ -90,6 +90,7 @@ class PieceTable:
 
     def __init__(self, pieces: list[str]) -> None:
         hashes = np.zeros(len(pieces), np.uint64)
+        self.longest = max(map(len, pieces), default=1)
         for length in sorted({len(piece) for piece in pieces}):
             some = np.array([number for number, piece in enumerate(pieces) if len(piece) == length])
             codes = _codes([pieces[number] for number in some]).reshape(-1, length)
@@ -120,7 +121,7 @@ def lattice(words: list[str], table: PieceTable) -> Lattice:
     word = np.repeat(np.arange(len(words)), lengths)
     start = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     at, hashes, found = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
-    for length in range(1, LONGEST_PIECE + 1):
+    for length in range(1, table.longest + 1):
         inside = start[at] + length <= lengths[word[at]]
         at = at[inside]
         hashes = _grown(hashes[inside], codes[at + length - 1])
@@ -172,13 +173,21 @@ def backward(lat: Lattice, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return forward(flipped, chances)
 
 
+def parts(word: str) -> list[str]:
+    """The word itself, or its parts if it is longer than ``LONGEST_WORD``."""
+    return [word[at : at + LONGEST_WORD] for at in range(0, len(word), LONGEST_WORD)]
+
+
 def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], passes: int = 3, floor: float = 1e-7) -> PieceModel:
     """Estimate piece probabilities of each language from its word counts by expectation maximisation."""
     languages, table = sorted(counts), PieceTable(pieces)
     columns = []
     for language in languages:
-        words = [word[:LONGEST_WORD] for word in counts[language]]
-        weights = np.array(list(counts[language].values()), float)
+        counted: Counter[str] = Counter()
+        for word, count in counts[language].items():
+            for part in parts(word):
+                counted[part] += count
+        words, weights = list(counted), np.array(list(counted.values()), float)
         chances = np.full((len(pieces) + 1, 1), 1.0 / (len(pieces) + 1))
         lat = lattice(words, table)
         first = lat.first[lat.word]
@@ -218,9 +227,9 @@ def predicted_language(text: Column, model: PieceModel) -> Column:
     """
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         warm = _warmed(model)
-        for texts in parts:
+        for texts in batches:
             found = [row for at in range(0, len(texts), 500) for row in judged(texts.iloc[at : at + 500], warm)]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
@@ -243,7 +252,7 @@ def judged(texts: Iterable[str | None], model: PieceModel) -> list[tuple[str, fl
     split = [WORDS.findall((text or "").lower()) for text in texts]
     for number, words in enumerate(split):
         if words and len(max(words, key=len)) > LONGEST_WORD:
-            split[number] = [word[at : at + LONGEST_WORD] for word in words for at in range(0, len(word), LONGEST_WORD)]
+            split[number] = [part for word in words for part in parts(word)]
     found = [("und", 0.0)] * len(split)
     filled = [number for number, words in enumerate(split) if words]
     if not filled or not model.languages:
