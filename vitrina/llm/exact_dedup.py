@@ -71,17 +71,27 @@ def exact_duplicates(docs: DataFrame, loads: int = 2) -> DataFrame:
     )
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, each once, with all their columns.
+def only(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose ``key`` is in ``ids``, each once, with all their columns.
 
-    Rows without an id are left out. Texts stay where they are read: the ids that are left out or
+    Rows without a key are left out. Texts stay where they are read: the keys that are left out or
     repeated are found first, and sent to all tasks when they are few.
     """
-    found = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    found = found.join(ids.select("doc_id", F.lit(True).alias("wanted")).distinct(), "doc_id", "left")
-    special = small(found.where("doc_id is not null and (wanted is null or rows > 1)"))
-    once = docs.where("doc_id is not null").join(special.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = special.where("wanted and rows > 1").select("doc_id")
+    found = docs.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    found = found.join(ids.select(key, F.lit(True).alias("wanted")).distinct(), key, "left")
+    special = small(found.where(F.col(key).isNotNull() & (F.col("wanted").isNull() | (F.col("rows") > 1))))
+    once = docs.where(F.col(key).isNotNull()).join(special.select(key), key, "left_anti").select(docs.columns)
+    repeated = special.where("wanted and rows > 1").select(key)
     if repeated.isEmpty():
         return once
-    return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    return once.union(docs.join(repeated, key, "left_semi").dropDuplicates([key]).select(docs.columns))
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One document of each group: that with the smallest ``doc_id``, or any if none has an id.
+
+    ``groups`` gives the ``group`` of every ``row_key``, a column of ``docs`` without nulls or repeats.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = docs.select("row_key", "doc_id").join(groups, "row_key").groupBy("group").agg(F.min(order).alias("first"))
+    return only(docs, first.select("first.row_key"), "row_key")
