@@ -94,6 +94,15 @@ def test_near_copies_around_the_threshold(spark, monkeypatch):
     assert got == _near(texts)
 
 
+def test_near_copies_through_rows_without_an_id_of_their_own(spark):
+    words = [f"w{i}" for i in range(400)]
+    a, bridge, b, c, d = (" ".join(words[at : at + 100]) for at in (0, 8, 16, 200, 208))
+    rows = [(1, a), (None, bridge), (2, b), (5, c), (5, "zebra " * 9), (6, d), (None, None)]
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_shingles", "component_id")
+    want = [(1, 96, 1), (None, 96, 1), (2, 96, 1), (5, 96, 5), (5, 1, 5), (6, 96, 5), (None, 0, None)]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
 def test_components_of_random_links(spark):
     pick = random.Random(2)
     links = [(pick.randrange(120), pick.randrange(120)) for _ in range(80)] + [(None, 3)]

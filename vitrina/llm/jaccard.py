@@ -103,8 +103,8 @@ def _describe(words: int, percent: int):
                 sizes = np.array([len(x) for x in sets], np.int64)
                 nodes = mix(np.array([np.sum(mix(x + np.uint64(1)), dtype=np.uint64) for x in sets], np.uint64) + sizes.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes), pa.array(nodes.view(np.int64)), _long_lists([parity_bitmap(x) for x in sets]), _long_lists([set_keys(x, percent) for x in sets])],
-                    names=["doc_id", "n_shingles", "node", "bits", "keys"],
+                    [part.column(0), part.column(2), pa.array(sizes), pa.array(nodes.view(np.int64)), _long_lists([parity_bitmap(x) for x in sets]), _long_lists([set_keys(x, percent) for x in sets])],
+                    names=["doc_id", "source", "n_shingles", "node", "bits", "keys"],
                 )
 
     return described
@@ -126,6 +126,11 @@ def _same(words: int, percent: int):
     return same
 
 
+def _source() -> Column:
+    """Finds a row's text again, also where rows have no id or share one."""
+    return F.xxhash64("doc_id", "text").alias("source")
+
+
 def _may_link(percent: int) -> Column:
     apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     return apart <= F.floor((F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent))
@@ -180,16 +185,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` of the group. A null or
     wordless text has no shingles and stays alone; one with fewer than ``words`` words has a single
     shingle of all of them. Rows with equal sets count as one node until the last step, and a group
-    is followed through its links, never expanded into all its pairs. ``percent`` is above 50.
+    is followed through its links, never expanded into all its pairs. Rows without a ``doc_id`` link
+    others too; ``component_id`` is null where no row of a group has one. ``percent`` is above 50.
     """
     sets = written(
-        docs.select("doc_id", "text").mapInArrow(
-            _describe(words, percent), "doc_id long, n_shingles long, node long, bits array<long>, keys array<long>"
+        docs.select("doc_id", "text", _source()).mapInArrow(
+            _describe(words, percent), "doc_id long, source long, n_shingles long, node long, bits array<long>, keys array<long>"
         ),
         "sets",
     )
     some = sets.where("n_shingles > 0")
-    nodes = written(some.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")), "nodes")
+    nodes = written(some.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("source").alias("source"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")), "nodes")
 
     bucket = Window.partitionBy("key")
     keyed = some.select("node", "keys").dropDuplicates(["node"]).select("node", F.explode("keys").alias("key"))
@@ -239,8 +245,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Keep the pairs of nodes whose texts really are similar."""
     pairs = written(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-    texts = docs.select("doc_id", "text").join(small(wanted), "doc_id").groupBy("node").agg(F.max("text").alias("text"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "source"), "node")
+    texts = docs.select("text", _source()).join(small(wanted), "source").groupBy("node").agg(F.max("text").alias("text"))
     texts = written(texts, "texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
     return written(both.mapInArrow(_same(words, percent), "a long, b long"), "verified")
