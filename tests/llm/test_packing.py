@@ -32,6 +32,16 @@ def test_round_trip(docs, nothing):
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_pieces_are_cut_where_whole_ones_leave_room(spark):
+    """Two long documents never share a sequence whole, and the short ones can't fill what they leave."""
+    texts = [("the " * (2099 if i % 3 == 0 else 299),) for i in range(600)]
+    frame = spark.createDataFrame([(i, *text) for i, text in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    rows = packing.pack(frame, packing.default_tokenizer()).drop("ids").collect()
+    tokens = sum(row.length for row in rows)
+    assert tokens == 200 * 2100 + 400 * 300
+    assert len({row.sequence_id for row in rows}) <= 1.01 * tokens / 4096 + 1
+
+
 def test_words_are_encoded_as_in_their_text():
     encoder = packing.Encoder(packing.default_tokenizer())
     texts = ["It's 12.5, ok. o.k., ﬁn.\u00a0\u0301x <|endoftext|>. É.,\x1c a!. b", "THE END.\nThe end,\tthe. .", "'s.", ""]

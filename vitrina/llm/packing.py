@@ -19,6 +19,8 @@ END = 2
 STOP = re.compile(rb"[.,](?<=[a-z][.,])(?=\s)")
 # Pieces that wait in a task to be placed together.
 WAITING = 4096
+# A sequence counts as full when no more than this share of it is free.
+SLACK = 0.005
 CACHED_WORDS = 500_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -84,13 +86,39 @@ def place(sizes: np.ndarray, limits: np.ndarray) -> list[list[int]]:
     return groups
 
 
+def room(group: list[tuple], limits: Limits) -> int:
+    """Tokens that one more piece may bring to a group of pieces."""
+    if len(group) >= limits.segments:
+        return 0
+    used = sum(len(piece[2]) for piece in group)
+    return min(limits.tokens - used, limits.loss_tokens - used + len(group) + 1)
+
+
+def fill(groups: list[list[tuple]], limits: Limits) -> list[list[tuple]]:
+    """Fill the fullest groups with the pieces of the emptiest, cutting a piece where it exceeds the room."""
+    groups = sorted(groups, key=lambda group: room(group, limits))
+    at = 0
+    while at < len(groups) - 1:
+        free = room(groups[at], limits)
+        if free <= SLACK * limits.tokens:
+            at += 1
+            continue
+        doc_id, start, ids, total = groups[-1].pop()
+        groups[at].append((doc_id, start, ids[:free], total))
+        if len(ids) > free:
+            groups[-1].append((doc_id, start + free, ids[free:], total))
+        elif not groups[-1]:
+            groups.pop()
+    return groups
+
+
 def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits()) -> DataFrame:
     """Tokenise documents and pack them into sequences of at most ``limits.tokens`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, a null text counts as empty.
     Every document ends with the id 2. Longer documents are cut into full sequences; what remains
-    of each is one piece, placed with others under all limits at once. The first token of a piece
-    bears no loss. Each task packs the rows it reads, in the order it reads them, so nothing is
+    of each is one piece, placed with others under all limits at once, and cut again where most
+    sequences would keep room otherwise. The first token of a piece bears no loss. Each task packs the rows it reads, in the order it reads them, so nothing is
     shuffled and a repeated task gives the same sequences; its last few sequences may be short.
     Returns one row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``,
     ``offset`` and ``ids`` (little-endian unsigned 32-bit). ``tokenizer`` is a path on the machine
@@ -118,10 +146,13 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits()) -> DataFram
             nonlocal waiting
             sizes = np.array([(len(piece[2]), 1, len(piece[2]) - 1) for piece in waiting], np.int64).reshape(-1, 3)
             groups = [[waiting[item] for item in group] for group in place(sizes, bounds)]
-            full = [last or (sum(len(piece[2]) for piece in group) > 0.995 * limits.tokens or len(group) == limits.segments) for group in groups]
-            # Groups with room wait for the next pieces, unless nearly all have room.
+            full = [room(group, limits) <= SLACK * limits.tokens for group in groups]
+            # Groups with room wait for the next pieces. Where most have room, whole pieces don't fit together.
             if sum(full) < len(full) / 2:
-                full = [True] * len(full)
+                groups = fill(groups, limits)
+                full = [room(group, limits) <= SLACK * limits.tokens for group in groups]
+            if last:
+                full = [True] * len(groups)
             waiting = [piece for group, done in zip(groups, full, strict=True) if not done for piece in group]
             if any(full):
                 yield rows([group for group, done in zip(groups, full, strict=True) if done])
