@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -74,6 +77,33 @@ def test_secrets(spark, docs):
     assert docs.select(F.sum(F.size(secrets.secret_spans(F.col("text"), vocabulary)))).first()[0] == 0
 
 
+def _plain_guesses(value, ranks):
+    best = [0.0]
+    for end in range(1, len(value) + 1):
+        costs = [best[end - 1] + secrets._character(value[end - 1])]
+        for start in range(end):
+            part = value[start:end]
+            if part in ranks and len(part) <= secrets.LONGEST_WORD:
+                costs.append(best[start] + math.log10(ranks[part] + 1))
+            if len(part) > 2 and len(set(part)) == 1:
+                costs.append(best[start] + secrets._character(part[0]) + math.log10(len(part)))
+            if len(part) > 2 and all(a + b in secrets.WALK for a, b in itertools.pairwise(part)):
+                costs.append(best[start] + math.log10(144 * len(part)))
+        best.append(min(costs))
+    return best[-1]
+
+
+def test_runs_may_begin_and_end_anywhere():
+    """Made-up values, without dates, against all segmentations."""
+    ranks = {"password": 90, "qwe": 1, "eee": 4, "poi": 2, "rty": 3, "asdf": 1, "aaab": 1}
+    pick = random.Random(4)
+    values = ["1234567890password", *("".join(pick.choice(["qwe", "r", "ty", "eee", "p", "oi", "asd", "f", "aaa", "b", "345", "password"]) for _ in range(12)) for _ in range(300))]
+    for value in values:
+        assert math.isclose(secrets.log10_guesses(value, ranks), _plain_guesses(value, ranks)), value
+    known = secrets.word_ranks(secrets.default_vocabulary())
+    assert secrets.find_secrets("pwd: 1234567890password", known, 9.0) == []
+
+
 def test_guesses_rank_values():
     ranks = secrets.word_ranks(secrets.default_vocabulary())
     cost = [secrets.log10_guesses(value, ranks) for value in ("aaaaaaaa", "password", "qwertyuiop", "19991231", "time2024day", "q8Zr!x0Wp3")]

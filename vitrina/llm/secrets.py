@@ -53,15 +53,46 @@ def _character(char: str) -> float:
     return math.log10(10 if char.isdigit() else 26 if char.isascii() and char.isalpha() else 33)
 
 
+def _cheapest_run(starts: list[int], best: list[float], end: int) -> float:
+    """Least cost up to ``end`` with a run of 3 or more characters from one of ``starts`` or from ``end - 3``.
+
+    A run costs the logarithm of its length. So a later start that costs no more always wins, and one
+    that an earlier start has caught up with never wins again; both kinds of losers leave ``starts``.
+    """
+    while starts and best[starts[-1]] >= best[end - 3]:
+        starts.pop()
+    kept, least = [], math.inf
+    for start in [*starts, end - 3]:
+        cost = best[start] + math.log10(end - start)
+        if cost < least:
+            kept.append(start)
+            least = cost
+    starts[:] = kept
+    return least
+
+
 def log10_guesses(value: str, ranks: dict[str, int]) -> float:
     """The cost of the cheapest segmentation of ``value``, as a power of ten.
 
-    Work grows in proportion to the length: runs are taken whole, from where they begin.
+    Repeats and keyboard walks may begin and end anywhere. Few of their starts stay in question at a
+    time, so work grows nearly in proportion to the length.
     """
     lower = value.lower() if value.isascii() else value
     best = [0.0] + [math.inf] * len(value)
-    run = walk = 0
-    for start in range(len(value)):
+    repeat = walk = 0
+    repeats: list[int] = []
+    walks: list[int] = []
+    for start in range(len(value) + 1):
+        if start > 1 and value[start - 1] != value[start - 2]:
+            repeat, repeats = start - 1, []
+        if start > 1 and lower[start - 2 : start] not in WALK:
+            walk, walks = start - 1, []
+        if start - repeat > 2:
+            best[start] = min(best[start], _cheapest_run(repeats, best, start) + _character(value[start - 1]))
+        if start - walk > 2:
+            best[start] = min(best[start], _cheapest_run(walks, best, start) + math.log10(36 * 4))
+        if start == len(value):
+            break
         here = best[start]
         options = [(start + 1, _character(value[start]))]
         for end in range(start + 3, min(start + LONGEST_WORD, len(value)) + 1):
@@ -71,18 +102,6 @@ def log10_guesses(value: str, ranks: dict[str, int]) -> float:
         date = DATE.match(value, start)
         if date:
             options.append((date.end(), math.log10(119 * (365 if len(date[0]) > 4 else 1))))
-        if start >= run:
-            run = start + 1
-            while run < len(value) and value[run] == value[start]:
-                run += 1
-            if run - start > 2:
-                options.append((run, _character(value[start]) + math.log10(run - start)))
-        if start >= walk - 1:
-            walk = start + 1
-            while walk < len(value) and lower[walk - 1 : walk + 1] in WALK:
-                walk += 1
-            if walk - start > 2:
-                options.append((walk, math.log10(36 * 4 * (walk - start))))
         for end, cost in options:
             best[end] = min(best[end], here + cost)
     return best[-1]
