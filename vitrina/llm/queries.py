@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import exact_dedup, jaccard, language, mixing, packing, quality, secrets, sharding
+from vitrina.llm import decontamination, exact_dedup, jaccard, language, mixing, packing, quality, secrets, sharding
 from vitrina.sources.tables import table_path
 
 # Documents scored at least this good are kept.
@@ -84,3 +84,13 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     counts = [count(kind) for kind in ("assign", "access", "hex")]
     known = F.filter("spans", lambda span: span["kind"] != "guess")
     return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def benchmark_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that repeat ten successive words of a benchmark item, and the items met."""
+    found = decontamination.find_overlaps(documents(spark, base), spark.read.parquet(table_path(base, "benchmark")))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"])
+    return found.select(
+        "doc.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
+    )
