@@ -69,7 +69,8 @@ def plain_edits(turns):
             for letter, edit, more in options:
                 key = (letter, edits + edit)
                 after[key] = min(after.get(key, 99), cost + more)
-        best = after
+        # From any state two inserted turns lead to any other that can still be reached, so worse beginnings never win.
+        best = {key: cost for key, cost in after.items() if cost <= min(after.values()) + 7}
     return min((cost, edits) for (last, edits), cost in inserted(best).items() if last in ("", "a"))
 
 
