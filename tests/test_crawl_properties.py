@@ -70,8 +70,8 @@ def test_offers_do_not_depend_on_partitioning(spark, base):
     captures = tables.read_captures(spark, base)
     shuffled = captures.repartition(7).sortWithinPartitions(F.rand(3))
     cols = list(of.OFFER_COLUMNS)
-    plain = _rows(cr.crawl(captures, seeds).offers, cols)
-    mixed = _rows(cr.crawl(shuffled, seeds).offers, cols)
+    plain = _rows(cr.Crawl(captures, seeds).offers, cols)
+    mixed = _rows(cr.Crawl(shuffled, seeds).offers, cols)
     assert plain == mixed
 
 

@@ -3,15 +3,15 @@ how each product link reaches its page.
 
 The plan, per run:
 
-1. ``extracted_pages``: every status-200 capture is parsed once, right after the scan, by the
-   profile of its role (seed, listing or product page). The role comes from a broadcast join with
-   the seeds' listing URLs, a table sized by configuration, not by data. Only extracted fields
-   leave the scan, so page bodies never cross a shuffle.
-2. The page a run uses for a URL is the latest status-200 capture of that URL (ties: larger
-   capture id), chosen by one aggregation on ``(run_id, url_key)``.
+1. ``captured_pages``: every status-200 capture gets the role of its URL (seed, listing or product
+   page) from a broadcast join with the seeds' listing URLs, a table sized by configuration, not by
+   data.
+2. ``run_pages``: the page a run uses for a URL is the latest status-200 capture of that URL (ties:
+   larger capture id). It is chosen from ids, URLs and times alone.
 3. Listing pages give product links or cards; ``request_dedup`` keeps the first card per canonical
-   URL; ``card_detail_join`` joins cards to product pages on the same ``(run_id, url_key)`` key the
-   page choice already partitioned by.
+   URL; ``card_detail_join`` finds the product page of each card by id.
+
+Fields come from the page store, and only for the pages a step reads.
 """
 
 from __future__ import annotations
@@ -20,18 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.urls import canonical_url, resolve_url, url_host, url_path_query
-from vitrina.operators.html import field_extractor
 from vitrina.operators.joins import bounded_broadcast
-from vitrina.operators.profiles import CARD_SHOPS, LINK_SHOPS, SHOPS, field_registry
+from vitrina.operators.page_store import PageStore
+from vitrina.operators.profiles import CARD_SHOPS, LINK_SHOPS, SHOPS
 from vitrina.session import stage
 from vitrina.sources.captures import REDIRECT_STATUSES, latest_order
 from vitrina.sources.seeds import page_fanout
 
-_extract = field_extractor(field_registry())
-
 PAGE_COLUMNS = (
     "run_id", "url_key", "url", "shop", "capture_id", "fetched_at", "role",
-    "seed_pos", "page_no", "seed_url", "product_type", "fields",
+    "seed_pos", "page_no", "seed_url", "product_type",
 )
 
 
@@ -40,10 +38,10 @@ def listing_urls(seeds: DataFrame) -> DataFrame:
     return bounded_broadcast(page_fanout(seeds))
 
 
-def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Fields of every status-200 capture, one row per capture row (copies included).
+def captured_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Status-200 captures with the role of their URL, one row per capture row (copies included).
 
-    A status-200 capture without a body is still the page of its URL; it simply yields no fields.
+    ``html`` stays if ``captures`` has it. A capture without a body is still the page of its URL.
     """
     fanout = listing_urls(seeds).select(
         F.col("shop").alias("f_shop"), F.col("url").alias("f_url"),
@@ -53,27 +51,25 @@ def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
     ok = ok.withColumn("url_key", canonical_url(F.col("url")))
     joined = ok.join(fanout, (ok.shop == fanout.f_shop) & (ok.url_key == fanout.f_url), "left")
     role = F.when(F.col("page_no") == 1, "seed").when(F.col("page_no") > 1, "listing").otherwise("product")
-    return joined.withColumn("role", role).select(
-        *[c for c in PAGE_COLUMNS if c != "fields"],
-        _extract(F.concat_ws(":", "shop", "role"), F.col("html")).alias("fields"),
-    )
+    return joined.withColumn("role", role).select(*PAGE_COLUMNS, *(name for name in captures.columns if name == "html"))
+
+
+def extracted_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Fields of every status-200 capture, one row per capture row (copies included)."""
+    captured = captured_pages(captures, seeds)
+    return PageStore(captured).with_fields(captured.drop("html"))
 
 
 # Keys of the page choice. A URL belongs to one shop and its role follows from the URL, so
-# ``shop`` and ``role`` do not split a URL's captures; as grouping keys they let filters on them
-# reach below the choice, so each consumer parses only the pages it reads.
+# ``shop`` and ``role`` do not split a URL's captures.
 PAGE_KEYS = ("run_id", "shop", "role", "url_key")
 
 
-def choose_pages(extracted: DataFrame) -> DataFrame:
+def choose_pages(captured: DataFrame) -> DataFrame:
     """The page a run uses per URL: the latest status-200 capture, ties to the larger id."""
-    cols = [c for c in PAGE_COLUMNS if c not in PAGE_KEYS]
-    return (
-        extracted.groupBy(*PAGE_KEYS)
-        .agg(F.max_by(F.struct(*cols), latest_order()).alias("p"))
-        .select(*PAGE_KEYS, *[F.col(f"p.{c}").alias(c) for c in cols])
-        .select(*PAGE_COLUMNS)
-    )
+    cols = [c for c in captured.columns if c not in PAGE_KEYS]
+    chosen = captured.groupBy(*PAGE_KEYS).agg(F.max_by(F.struct(*cols), latest_order()).alias("p"))
+    return chosen.select(*PAGE_KEYS, "p.*")
 
 
 def crawl_runs(pages: DataFrame) -> DataFrame:
@@ -95,14 +91,14 @@ def seed_page_runs(captures: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def run_pages(captures: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Chosen pages of the crawl runs.
+    """Chosen pages of the crawl runs, without their bodies or fields.
 
-    Captures of runs without a seed page (a product refresh, say) are dropped before parsing,
-    through a broadcast of the run list, which is staged once and whose size is checked first.
+    Captures of runs without a seed page (a product refresh, say) are dropped first, through a
+    broadcast of the run list, which is staged once and whose size is checked.
     """
     runs = bounded_broadcast(stage(seed_page_runs(captures, seeds)))
-    kept = captures.join(runs, "run_id", "left_semi")
-    return choose_pages(extracted_pages(kept, seeds))
+    kept = captures.drop("html").join(runs, "run_id", "left_semi")
+    return choose_pages(captured_pages(kept, seeds))
 
 
 def type_of_listing(shop: F.Column, product_type: F.Column) -> F.Column:
@@ -185,10 +181,10 @@ def product_pages(pages: DataFrame) -> DataFrame:
 
 
 def card_detail_join(cards: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each first card joined to its product page; cards without a page give no row."""
+    """Each first card with its product page; cards without a page give no row."""
     products = product_pages(pages).select(
         "run_id", F.col("url_key").alias("canonical_url"), "capture_id", F.col("url").alias("page_url"),
-        "fetched_at", "fields",
+        "fetched_at", "role", *(name for name in pages.columns if name == "fields"),
     )
     return cards.join(products, ["run_id", "canonical_url"], "inner")
 
@@ -239,7 +235,7 @@ def url_resolve(pages: DataFrame) -> DataFrame:
     )
 
 
-def redirect_resolve(captures: DataFrame, seeds: DataFrame, pages: DataFrame, max_hops: int = 10) -> DataFrame:
+def redirect_resolve(captures: DataFrame, seeds: DataFrame, pages: DataFrame, listings: DataFrame, max_hops: int = 10) -> DataFrame:
     """Follow redirects of wanted URLs through captures of the same run.
 
     The hop table is the latest capture per run and URL, metadata only, staged once. Each hop
@@ -256,7 +252,7 @@ def redirect_resolve(captures: DataFrame, seeds: DataFrame, pages: DataFrame, ma
     listing = wanted_listing_urls(pages, seeds).select(
         "run_id", "url", ((F.col("shop") == "zulo") & (F.col("page_no") >= 2)).alias("no_follow")
     )
-    links = url_resolve(pages).select("run_id", F.col("resolved").alias("url"), F.lit(False).alias("no_follow"))
+    links = url_resolve(listings).select("run_id", F.col("resolved").alias("url"), F.lit(False).alias("no_follow"))
     wanted = listing.unionByName(links).groupBy("run_id", "url").agg(F.bool_or("no_follow").alias("no_follow"))
     is_redirect = F.col("status").isin(*REDIRECT_STATUSES) & F.col("location").isNotNull()
     current = stage(

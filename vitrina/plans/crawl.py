@@ -1,13 +1,13 @@
 """Catalogue runs over captured pages: frontier, extraction, per-shop gate and publishing.
 
-:func:`crawl` builds the lazy plan of one or many capture runs. The query functions at the end of
+:class:`Crawl` plans one or many capture runs. The query functions at the end of
 this module take ``(spark, base)``, read the input tables under ``base`` and return one result
 each; :func:`catalog_run` also publishes the four tables to every target.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from vitrina.operators import frontier as fr
 from vitrina.operators import offers as of
 from vitrina.operators import quality as q
 from vitrina.operators.joins import bounded_broadcast
+from vitrina.operators.page_store import PageStore
 from vitrina.operators.profiles import FEED_KEY_ORDER, SHOPS
 from vitrina.operators.publish import LoadTables, publish, published
 from vitrina.session import input_tag, job_dir, stage
@@ -38,16 +39,52 @@ PUBLISHED_OFFER_SCHEMA = (
 )
 
 
-@dataclass
 class Crawl:
-    """The lazy frames of a crawl over captured pages."""
+    """The crawl of every capture run in ``captures``, step by step.
 
-    pages: DataFrame
-    entries: DataFrame
-    cards: DataFrame
-    detail: DataFrame
-    evaluated: DataFrame
-    headers: DataFrame
+    A step is planned when it is first asked for, so a job that needs ids only extracts no fields.
+    With ``materialize`` the evaluated offers are checkpointed, for jobs with several outputs.
+    """
+
+    def __init__(self, captures: DataFrame, seeds: DataFrame, materialize: bool = False) -> None:
+        self.captures, self.seeds, self.materialize = captures, seeds, materialize
+
+    @cached_property
+    def store(self) -> PageStore:
+        return PageStore(fr.captured_pages(self.captures, self.seeds))
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The page each run uses per URL, without fields."""
+        return stage(fr.run_pages(self.captures, self.seeds))
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        """Seed and listing pages with their fields."""
+        return self.store.with_fields(self.pages.where(F.col("role").isin("seed", "listing")))
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return fr.request_dedup(fr.listing_entries(self.listings))
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Each first card with the id of its product page."""
+        return fr.card_detail_join(self.cards, self.pages)
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        """Each first card with the fields of its product page."""
+        return self.store.with_fields(self.visits)
+
+    @cached_property
+    def evaluated(self) -> DataFrame:
+        evaluated = of.evaluate_offers(self.detail)
+        return stage(evaluated) if self.materialize else evaluated
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return of.shop_headers(self.listings)
 
     @property
     def offers(self) -> DataFrame:
@@ -58,30 +95,12 @@ class Crawl:
         return of.rejected(self.evaluated)
 
 
-def crawl(captures: DataFrame, seeds: DataFrame, materialize: bool = False) -> Crawl:
-    """The crawl of every capture run.
-
-    With ``materialize`` the chosen pages (HTML already reduced to extracted fields) and the
-    evaluated offers are checkpointed, so jobs with several outputs parse each page once.
-    """
-    pages = fr.run_pages(captures, seeds)
-    if materialize:
-        pages = stage(pages)
-    entries = fr.listing_entries(pages)
-    cards = fr.request_dedup(entries)
-    detail = fr.card_detail_join(cards, pages)
-    evaluated = of.evaluate_offers(detail)
-    if materialize:
-        evaluated = stage(evaluated)
-    return Crawl(pages, entries, cards, detail, evaluated, of.shop_headers(pages))
-
-
 def load_crawl(spark: SparkSession, base: str, materialize: bool = False, shops: tuple[str, ...] = ()) -> Crawl:
     """The crawl over the tables under ``base``. With ``shops``, only their pages are read and parsed."""
     captures, seeds = tables.read_captures(spark, base), tables.read_seeds(spark, base)
     if shops:
         captures, seeds = (table.where(F.col("shop").isin(*shops)) for table in (captures, seeds))
-    return crawl(captures, seeds, materialize)
+    return Crawl(captures, seeds, materialize)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -290,7 +309,7 @@ def catalog_run(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED,
                 loaded_at: str | None = None, targets: list[str] | None = None) -> DataFrame:
     """Extract, gate and publish every capture run; return the published offers as read back."""
     captures = tables.read_captures(spark, base)
-    c = crawl(captures, tables.read_seeds(spark, base), materialize=True)
+    c = Crawl(captures, tables.read_seeds(spark, base), materialize=True)
     stamp = loaded_at or default_loaded_at(captures.select("fetched_at"))
     load, _ = catalog_tables(c, seed, stamp)
     targets = targets or default_targets(spark, base, "catalog_run")
@@ -358,23 +377,23 @@ def type_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def url_resolve(spark: SparkSession, base: str) -> DataFrame:
-    return fr.url_resolve(load_crawl(spark, base).pages)
+    return fr.url_resolve(load_crawl(spark, base).listings)
 
 
 def listing_links(spark: SparkSession, base: str) -> DataFrame:
-    return fr.listing_link_rows(load_crawl(spark, base).pages).select(
+    return fr.listing_link_rows(load_crawl(spark, base).listings).select(
         "run_id", "shop", "seed_pos", "page_no", "card_pos", "href"
     )
 
 
 def link_distinct(spark: SparkSession, base: str) -> DataFrame:
-    return fr.listing_link_rows(load_crawl(spark, base).pages).select(
+    return fr.listing_link_rows(load_crawl(spark, base).listings).select(
         "run_id", F.col("listing_url").alias("url"), "href"
     )
 
 
 def listing_cards(spark: SparkSession, base: str) -> DataFrame:
-    rows = fr.listing_card_rows(load_crawl(spark, base).pages)
+    rows = fr.listing_card_rows(load_crawl(spark, base).listings)
     tgs = F.col("shop") == "tgs"
     return rows.select(
         "run_id", "shop", "seed_pos", "page_no", F.col("card_pos").cast("int"), "href",
@@ -397,14 +416,12 @@ def frontier_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def redirect_resolve(spark: SparkSession, base: str) -> DataFrame:
-    captures = tables.read_captures(spark, base)
-    seeds = tables.read_seeds(spark, base)
-    pages = fr.run_pages(captures, seeds)
-    return fr.redirect_resolve(captures.drop("html"), seeds, pages)
+    c = load_crawl(spark, base)
+    return fr.redirect_resolve(c.captures.drop("html"), c.seeds, c.pages, c.listings)
 
 
 def card_detail_join(spark: SparkSession, base: str) -> DataFrame:
-    return load_crawl(spark, base).detail.select(
+    return load_crawl(spark, base).visits.select(
         "run_id", F.col("href").alias("url"), "shop", "seed_pos", "page_no", F.col("card_pos").cast("int"),
         "product_type", "capture_id",
     )
@@ -587,14 +604,14 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
     rejected and missing, and error responses for those URLs."""
     captures = tables.read_captures(spark, base)
     seeds = tables.read_seeds(spark, base)
-    c = crawl(captures, seeds, materialize=True)
+    c = Crawl(captures, seeds, materialize=True)
     keys = ["run_id", "shop"]
     listing = c.pages.where(F.col("role").isin("seed", "listing")).groupBy(*keys).agg(
         F.count_if(F.col("role") == "seed").cast("int").alias("seed_pages"),
         F.count("*").cast("int").alias("listing_pages"),
     )
     wanted = c.cards.groupBy(*keys).agg(F.count("*").alias("product_urls"))
-    found = c.detail.groupBy(*keys).agg(F.count("*").alias("product_pages"))
+    found = c.visits.groupBy(*keys).agg(F.count("*").alias("product_pages"))
     ev = c.evaluated.groupBy(*keys).agg(
         F.count_if(F.col("reject_reason").isNull()).alias("offers"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejects"),
@@ -637,7 +654,7 @@ def feed_write(spark: SparkSession, base: str, run_id: str | None = None, target
     run_id = run_id or latest_crawl_run(spark, base)
     target = target or job_dir(spark, input_tag(base), "feed_write", "feeds")
     captures = tables.read_captures(spark, base).where(F.col("run_id") == F.lit(run_id))
-    records = feed_records(crawl(captures, tables.read_seeds(spark, base), materialize=True))
+    records = feed_records(Crawl(captures, tables.read_seeds(spark, base), materialize=True))
     return _written_feeds(records.drop("run_id"), target, ["shop"])
 
 

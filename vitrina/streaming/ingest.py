@@ -63,7 +63,7 @@ def publish_due_runs(batch: DataFrame, spark: SparkSession, base: str, targets:
     if due.isEmpty():
         return
     captures = tables.read_captures(spark, base).join(bounded_broadcast(due), "run_id", "left_semi")
-    c = cr.crawl(captures, tables.read_seeds(spark, base), materialize=True)
+    c = cr.Crawl(captures, tables.read_seeds(spark, base), materialize=True)
     load, _ = cr.catalog_tables(c, seed, loaded_at)
     publish(load, targets)
 
@@ -189,7 +189,7 @@ def extract_capture_batch(batch: DataFrame, spark: SparkSession, base: str, out:
     extracted.write.mode("append").partitionBy("run_id").parquet(f"{out}/{EXTRACTED_TABLE}")
     touched = batch.select("run_id").distinct()
     seen = spark.read.parquet(f"{out}/{EXTRACTED_TABLE}").join(touched, "run_id", "left_semi")
-    pages = fr.choose_pages(seen.select(*fr.PAGE_COLUMNS))
+    pages = fr.choose_pages(seen.select(*fr.PAGE_COLUMNS, "fields"))
     pages = pages.join(fr.crawl_runs(pages), "run_id", "left_semi")
     cards = fr.request_dedup(fr.listing_entries(pages))
     evaluated = of.evaluate_offers(fr.card_detail_join(cards, pages))
