@@ -5,6 +5,8 @@ Inputs are small hand-made rows, including nulls, empty text, NBSP, tabs, accent
 
 from __future__ import annotations
 
+import itertools
+import json
 import random
 import re
 from decimal import Decimal
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrina.functions import text as tx
-from vitrina.functions.jsonfmt import number_text
+from vitrina.functions.jsonfmt import number_text, quoted_numbers
 from vitrina.functions.urls import canonical_url, resolve_url
 
 STOPS = ["cachimba", "shisha"]
@@ -191,7 +193,8 @@ def test_resolve_url_rfc3986_examples(spark):
     [
         ("https://s.example/p?b=2&a=1#top", "https://s.example/p?a=1&b=2"),
         ("https://s.example/p#frag", "https://s.example/p"),
-        ("https://s.example/p?", "https://s.example/p"),
+        ("https://s.example/p?", "https://s.example/p?"),
+            ("https://s.example/p?#frag", "https://s.example/p?"),
         ("https://S.example/P?z=1", "https://S.example/P?z=1"),
         (None, None),
     ],
@@ -215,3 +218,23 @@ def test_number_text_keeps_the_digits_as_written(spark):
     df = spark.createDataFrame([(text,)], "j string")
     got = df.select(*(number_text(F.col("j"), key) for key in ("price", "name", "none", "absent"))).first()
     assert tuple(got) == ("12.50", "a", None, None)
+
+
+def test_flattening_twice_changes_nothing(spark):
+    """Letters with and without accents, each followed by up to two combining marks."""
+    marks = ["", "\u0301", "\u0327", "\u0308"]
+    texts = [letter + a + b + "x" for letter, a, b in itertools.product("EÊéçßÆøŁ\u0133º", marks, marks)]
+    once = spark.createDataFrame([(text,) for text in texts], "t string").select("t", tx.flatten_key(F.col("t")).alias("once"))
+    rows = once.select("t", "once", tx.flatten_key(F.col("once")).alias("twice")).collect()
+    for row in rows:
+        assert row.once == row.twice and row.once.isascii(), repr(row.t)
+
+
+def test_numbers_keep_their_digits_at_any_depth(spark):
+    kinds = {"text": 'a "1.50" \\ -3, {"x": 7}', "price": 12345678.9, "list": [1, -2.5e-7, "8", None, True, {"9": 0}], "é": "\u00e9" * 50}
+    texts = [
+        json.dumps(kinds), json.dumps(kinds, ensure_ascii=False, indent=1), '{"a": 12.50, "b": [1e3, -0.0]}', "7", "[]", '""', "{}", '{"a":"' + '\\\\ \\" 5 ' * 20_000 + '", "b": 5}',
+    ]
+    rows = spark.createDataFrame([(text,) for text in texts], "t string").select("t", quoted_numbers(F.col("t")).alias("q")).collect()
+    for row in rows:
+        assert json.loads(row.q) == json.loads(row.t, parse_int=str, parse_float=str)

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from vitrina.operators.publish import read_table
 from vitrina.plans import crawl, feeds, products, reports
 
 SCHEMA = (
@@ -100,6 +101,18 @@ def test_rejects_that_no_longer_apply_are_gone_from_all_targets(spark):
     assert sorted(map(tuple, left)) == [(1, "r2"), (2, "r2")]
 
 
+def test_rejects_of_other_runs_and_published_offers_stay(spark, sf0001):
+    targets = [tempfile.mkdtemp(prefix="vitrina-rejects-") for _ in range(2)]
+    offers = crawl.catalog_run(spark, sf0001, targets=targets)
+    before = offers.count(), read_table(spark, targets[1], "runs").where("size(statuses) > 0").count()
+    found = reports.run_quarantine(spark, sf0001, targets)
+    rejected = found.count()
+    assert rejected and before == (offers.count(), read_table(spark, targets[1], "runs").where("size(statuses) > 0").count())
+    schema = "run_id string, shop string, kind string, item string, reason string"
+    new = spark.createDataFrame([("r9", "zulo", "page", "/a", "no title")], schema)
+    assert reports.republished(new, new, targets).count() == rejected + 2
+
+
 @pytest.fixture(scope="module")
 def summary(spark, sf0001):
     return reports.shop_run_summary(spark, sf0001).collect()

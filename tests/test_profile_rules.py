@@ -82,6 +82,13 @@ def test_bengala_prices_keys_and_colours(spark):
     assert (plain.list_price_text, plain.sale_price_text) == ("20", None)
 
 
+def test_bengala_features_are_as_in_the_json(spark):
+    features = '[{"name": "Alto", "value": 12.50}, {"name": "Alto", "value": "3.0"}, {"name": 7.10, "value": 1e3}]'
+    page = _bengala_json(features=None).replace('"features": null', f'"features": {features}')
+    specs = evaluate(spark, "bengala", {"json": [page], "brand": ["Mr Humo"]}).specs
+    assert [tuple(entry) for entry in specs] == [("Alto", "12.50"), ("Alto", "3.0"), ("7.10", "1e3")]
+
+
 def test_bengala_rejects(spark):
     assert evaluate(spark, "bengala", {"json": ["{not json"]}).reject_reason == "bad_json"
     assert evaluate(spark, "bengala", {"json": [_bengala_json()], "color_styles": ["red"]}).reject_reason == "bad_color"

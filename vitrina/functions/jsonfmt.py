@@ -25,6 +25,16 @@ def number_text(json_text: Column, key: str) -> Column:
     return F.when(value.isNotNull(), F.coalesce(F.try_element_at(same, F.lit(1)), value))
 
 
+def quoted_numbers(json_text: Column) -> Column:
+    """JSON text with every number, at any depth, as a string of the digits it was written with.
+
+    Each match begins where the last one ended and takes whole strings first, so digits inside a
+    string stay as they are.
+    """
+    before = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    return F.regexp_replace(json_text, before + "(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+
+
 def json_string(c: Column) -> Column:
     """A string value as JSON (quoted and escaped), or ``null``."""
     wrapped = F.to_json(F.array(c.cast("string")))

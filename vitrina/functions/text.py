@@ -56,12 +56,12 @@ _FOLD_SRC, _FOLD_DST, _FOLD_MULTI = _latin_fold_tables()
 def ascii_fold(c: Column) -> Column:
     """Transliterate Latin letters with diacritics and ligatures to ASCII; other characters stay.
 
-    A diacritic may also be a combining mark after its letter.
+    A diacritic may also be a combining mark after its letter, or both.
     """
-    out = F.regexp_replace(c, r"(?<=[A-Za-z])\p{Mn}+", "")
+    out = c
     for ch, rep in _FOLD_MULTI.items():
         out = F.replace(out, F.lit(ch), F.lit(rep))
-    return F.translate(out, _FOLD_SRC, _FOLD_DST)
+    return F.regexp_replace(F.translate(out, _FOLD_SRC, _FOLD_DST), r"(?<=[A-Za-z])\p{Mn}+", "")
 
 
 def _marked_letters() -> tuple[str, str]:

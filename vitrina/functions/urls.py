@@ -95,5 +95,5 @@ def canonical_url(c: Column) -> Column:
     query = F.regexp_extract(no_frag, r"^[^?]*\?(.*)$", 1)
     params = F.array_sort(F.split(query, "&"))
     return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        no_frag.contains("?") & (query != ""), F.concat(head, F.lit("?"), F.array_join(params, "&"))
+        no_frag.contains("?"), F.concat(head, F.lit("?"), F.array_join(params, "&"))
     ).otherwise(head)

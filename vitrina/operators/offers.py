@@ -28,7 +28,8 @@ def evaluate_offers(detail: DataFrame) -> DataFrame:
     for c in ("card_title", "card_image", "card_currency", "card_price1", "card_price2"):
         if c not in base.columns:
             base = base.withColumn(c, F.lit(None).cast("string"))
-    base = base.withColumn("payload", bengala_payload())
+    payload, payload_text = bengala_payload()
+    base = base.withColumns({"payload": payload, "payload_text": payload_text})
     return base.select(*CONTEXT_COLUMNS, F.col("href").alias("url"), *offer_columns())
 
 

@@ -18,7 +18,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrina.functions.jsonfmt import number_text
+from vitrina.functions.jsonfmt import number_text, quoted_numbers
 from vitrina.functions import text as tx
 from vitrina.operators.html import Field, el
 
@@ -345,9 +345,10 @@ def _variant_kind(v: Column) -> Column:
     return F.when(v.isNotNull(), F.schema_of_variant(v))
 
 
-def bengala_payload() -> Column:
-    """The product JSON of a bengala page, parsed once per row as a variant."""
-    return F.when(F.col("shop") == "bengala", F.try_parse_json(_first("json")))
+def bengala_payload() -> tuple[Column, Column]:
+    """The product JSON of a bengala page as a variant, parsed once per row, and once more with its numbers as text."""
+    own = F.when(F.col("shop") == "bengala", _first("json"))
+    return F.try_parse_json(own), F.try_parse_json(quoted_numbers(own))
 
 
 def _bengala() -> dict[str, Column]:
@@ -374,7 +375,7 @@ def _bengala() -> dict[str, Column]:
     features = F.try_variant_get(data, "$.features", "array<variant>")
     images = F.try_variant_get(data, "$.images", "array<variant>")
     feature_entries = F.transform(
-        features,
+        F.try_variant_get(F.col("payload_text"), "$.features", "array<variant>"),
         lambda x: F.struct(
             F.try_variant_get(x, "$.name", "string").alias("key"),
             F.try_variant_get(x, "$.value", "string").alias("value"),

@@ -140,3 +140,23 @@ def table_counts(spark: SparkSession, targets: list[str], tables: LoadTables) ->
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def write_rejects(rejects: DataFrame, runs: DataFrame, target: str) -> None:
+    """Replace what ``target`` holds of the rejects of ``runs``; other runs keep theirs.
+
+    ``rejects`` has any columns besides ``run_id``. Rejects have load records of their own, written
+    last, so the run records of ``target`` and whatever else it holds stay as they are. A run that has
+    no rejects any more loses its old ones by its new record.
+    """
+    load_id = F.lit(uuid.uuid4().hex).alias("load_id")
+    for rows, name in ((rejects.select("*", load_id), "rejects"), (runs.select("run_id", load_id).distinct(), "reject_loads")):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{target.rstrip('/')}/{name}")
+
+
+def read_rejects(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The current rejects of every run that ``write_rejects`` has seen."""
+    root, load = target.rstrip("/"), StructField("load_id", StringType())
+    loads = spark.read.schema("load_id string, run_id string").parquet(f"{root}/reject_loads")
+    rows = spark.read.schema(StructType([*schema.fields, load])).parquet(f"{root}/rejects")
+    return rows.join(loads, ["run_id", "load_id"], "left_semi").select(*schema.names)

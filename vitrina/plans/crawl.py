@@ -21,7 +21,7 @@ from vitrina.operators import quality as q
 from vitrina.operators.joins import bounded_broadcast
 from vitrina.operators.page_store import PageStore
 from vitrina.operators.profiles import FEED_KEY_ORDER, SHOPS
-from vitrina.operators.publish import LoadTables, publish, published
+from vitrina.operators.publish import LoadTables, publish, published, read_rejects, write_rejects
 from vitrina.session import input_tag, job_dir, stage
 from vitrina.sources import tables
 from vitrina.sources.captures import capture_latest as _capture_latest
@@ -445,18 +445,17 @@ offers_zulo = _shop_offers("zulo")
 
 
 def page_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected product pages, written as a quarantine table and read back from it."""
-    rejects = load_crawl(spark, base).rejects.select(
-        "run_id", "shop", "url", "capture_id", F.col("reject_reason").alias("reason")
-    )
-    return set_aside(rejects, base, "page_rejects")
+    """Rejected product pages, written to the quarantine of their run and read back from it."""
+    c = load_crawl(spark, base)
+    rejects = c.rejects.select("run_id", "shop", "url", "capture_id", F.col("reject_reason").alias("reason"))
+    return set_aside(rejects, c.pages, base, "page_rejects")
 
 
-def set_aside(rows: DataFrame, base: str, job: str) -> DataFrame:
-    """Write what a job holds back as a table of its own, replacing the last one, and read it back."""
-    target = job_dir(rows.sparkSession, input_tag(base), job, "set_aside")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+def set_aside(rows: DataFrame, runs: DataFrame, base: str, job: str) -> DataFrame:
+    """Write what a job holds back of each of ``runs``, replacing what it held back of them before; read it back."""
+    target = job_dir(rows.sparkSession, input_tag(base), job)
+    write_rejects(rows, runs, target)
+    return read_rejects(rows.sparkSession, target, rows.schema).join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def price_pair(spark: SparkSession, base: str) -> DataFrame:

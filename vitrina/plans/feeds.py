@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.functions import jsonfmt as js
 from vitrina.functions import text as tx
 from vitrina.operators import quality as q
+from vitrina.operators.joins import bounded_broadcast
 from vitrina.operators.publish import LoadTables, open_load, publish, published, table_counts
 from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, default_targets, set_aside, snapshot_key, typed_prices
 from vitrina.session import stage
@@ -25,8 +27,9 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 @dataclass
 class FeedLoad:
-    """The lazy frames of one feed load."""
+    """The frames of one feed load. Only ``feeds`` holds the bodies; the others have a few values per feed."""
 
+    feeds: DataFrame
     checked: DataFrame
     valid: DataFrame
     findings: DataFrame
@@ -39,6 +42,12 @@ class FeedLoad:
         passed = self.gate.groupBy(*keys).agg(F.bool_and("passed").alias("all_passed")).where("all_passed")
         return self.gate.join(passed.select(*keys), keys, "left_semi")
 
+    @property
+    def passing_elements(self) -> DataFrame:
+        """Every element of the passing feeds, whose bodies are read a second time for this."""
+        keys = bounded_broadcast(stage(self.passing.select("path", "shop_key").distinct()))
+        return fd.feed_read(self.feeds.join(keys.select("path"), "path", "left_semi")).join(keys, "path")
+
 
 def checked_records(valid: DataFrame) -> DataFrame:
     """The two records checked per feed: the header, then the sampled offer."""
@@ -49,12 +58,9 @@ def checked_records(valid: DataFrame) -> DataFrame:
     return head.unionByName(sample)
 
 
-def feed_load_plan(feeds: DataFrame, seed: int = DEFAULT_SAMPLE_SEED, materialize: bool = False) -> FeedLoad:
-    """The checks of a feed load. With ``materialize`` the parsed and checked feeds are staged, so
-    jobs that publish several tables parse every feed body once."""
-    checked = fd.with_checks(fd.parse_feeds(feeds), seed)
-    if materialize:
-        checked = stage(checked)
+def feed_load_plan(feeds: DataFrame, seed: int = DEFAULT_SAMPLE_SEED) -> FeedLoad:
+    """The checks of a feed load. Every body is parsed once for them; its header and sampled offer are staged."""
+    checked = stage(fd.with_checks(fd.parse_feeds(feeds), seed).drop("elements"))
     valid = checked.where(F.col("reason").isNull()).withColumn("shop_key", F.lower("name"))
     records = checked_records(valid)
     found = q.first_error_cut(
@@ -69,13 +75,13 @@ def feed_load_plan(feeds: DataFrame, seed: int = DEFAULT_SAMPLE_SEED, materializ
     )
     z = F.lit(0)
     gate = valid.join(per_feed, "path", "left").select(
-        "path", "run_id", "shop", "shop_key", "name", "logo", "last_update", "n_elements", "elements",
+        "path", "run_id", "shop", "shop_key", "name", "logo", "last_update", "n_elements",
         (F.coalesce("header_errors", z) == 0).alias("header_ok"),
         (F.coalesce("sample_errors", z) == 0).alias("sample_ok"),
         F.coalesce("warnings", z).alias("warnings"),
         F.coalesce("errors", z).alias("errors"),
     ).withColumn("passed", F.col("header_ok") & F.col("sample_ok"))
-    return FeedLoad(checked, valid, found, gate)
+    return FeedLoad(feeds, checked, valid, found, gate)
 
 
 def feed_load_result(load: FeedLoad) -> DataFrame:
@@ -101,12 +107,10 @@ def run_statuses(load: FeedLoad) -> DataFrame:
     )
 
 
-def offer_rows(passing: DataFrame) -> DataFrame:
+def offer_rows(load: FeedLoad) -> DataFrame:
     """Every offer element of the passing feeds, with the snapshot key of its run and shop."""
-    return passing.select(
-        "run_id", F.col("shop_key").alias("shop"), F.posexplode("elements").alias("pos", "record")
-    ).where(F.col("pos") >= 1).select(
-        "run_id", "shop", F.col("pos").cast("int"),
+    return load.passing_elements.where("pos >= 1").select("run_id", F.col("shop_key").alias("shop"), "pos", "record").select(
+        "run_id", "shop", "pos",
         fd.record_text(fd.record_map(F.col("record")), "linkProducto").alias("url"),
         "record", snapshot_key().alias("snapshot_id"),
     )
@@ -149,8 +153,8 @@ def run_rows(feeds: DataFrame, manifests: DataFrame | None, load: FeedLoad) -> D
 
 
 def load_tables(feeds: DataFrame, manifests: DataFrame | None, seed: int, loaded_at: str) -> tuple[LoadTables, FeedLoad]:
-    """The tables a feed load publishes; the checked feeds are staged, as all of them read those."""
-    load = feed_load_plan(feeds, seed, materialize=True)
+    """The tables a feed load publishes."""
+    load = feed_load_plan(feeds, seed)
     bad = load.checked.where(F.col("reason").isNotNull()).select("run_id", "shop", "path", "reason")
     if manifests is not None:
         loaded = feeds.select("run_id").distinct()
@@ -159,7 +163,7 @@ def load_tables(feeds: DataFrame, manifests: DataFrame | None, seed: int, loaded
     out = LoadTables(
         runs=run_rows(feeds, manifests, load),
         shop_snapshots=snapshot_rows(load.passing, loaded_at),
-        offers=offer_rows(load.passing),
+        offers=offer_rows(load),
         issues=issue_rows(load.findings, loaded_at),
         quarantine=quarantine,
     )
@@ -259,8 +263,8 @@ def shop_gate(spark: SparkSession, base: str) -> DataFrame:
 def gate_semi_join(spark: SparkSession, base: str) -> DataFrame:
     """Offers of shops that pass; the offers held back are counted in a table beside them."""
     plan = feed_load_plan(_feeds(spark, base))
-    set_aside(held_back_offers(plan), base, "gate_semi_join")
-    return offer_rows(plan.passing).select("run_id", "shop", "pos", "url")
+    set_aside(held_back_offers(plan), plan.checked, base, "gate_semi_join")
+    return offer_rows(plan).select("run_id", "shop", "pos", "url")
 
 
 def held_back_offers(plan: FeedLoad) -> DataFrame:
@@ -272,7 +276,7 @@ def held_back_offers(plan: FeedLoad) -> DataFrame:
 
 def lineage_keys(spark: SparkSession, base: str) -> DataFrame:
     plan = feed_load_plan(_feeds(spark, base))
-    return offer_rows(plan.passing).select("run_id", "shop", "pos", "snapshot_id")
+    return offer_rows(plan).select("run_id", "shop", "pos", "snapshot_id")
 
 
 def sample_one(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
@@ -286,7 +290,7 @@ def feed_read(spark: SparkSession, base: str) -> DataFrame:
     """Elements of every readable feed; unreadable feeds go to a table of their own with the reason."""
     feeds = _feeds(spark, base)
     unreadable = fd.with_checks(fd.parse_feeds(feeds), DEFAULT_SAMPLE_SEED).where("elements is null")
-    set_aside(unreadable.select("path", "run_id", "shop", "reason"), base, "feed_read")
+    set_aside(unreadable.select("path", "run_id", "shop", "reason"), feeds, base, "feed_read")
     return fd.feed_read(feeds)
 
 
@@ -295,8 +299,10 @@ def feed_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
-    """Feeds set aside, written as a quarantine table and read back from it."""
-    return set_aside(fd.feed_quarantine(_feeds(spark, base), tables.read_manifests(spark, base), seed), base, "feed_quarantine")
+    """Feeds set aside, written to the quarantine of their run and read back from it."""
+    feeds, manifests = _feeds(spark, base), tables.read_manifests(spark, base)
+    runs = feeds.select("run_id").union(manifests.select("run_id"))
+    return set_aside(fd.feed_quarantine(feeds, manifests, seed), runs, base, "feed_quarantine")
 
 
 def _all_entries(spark: SparkSession, base: str) -> DataFrame:
@@ -357,7 +363,9 @@ def feed_shape_profile(spark: SparkSession, base: str) -> DataFrame:
 def conformed_offers(feeds: DataFrame) -> DataFrame:
     """Offer elements brought into one typed schema, with typed prices beside the price texts."""
     offers = fd.offer_records(feeds).where(F.col("record").isNotNull())
-    v = F.try_parse_json(F.col("record"))
+    # Numbers are read as text first, so they keep their digits (12345678.90 stays so).
+    v = F.try_parse_json(js.quoted_numbers(F.col("record")))
+    quantity = F.try_variant_get(F.try_parse_json(F.col("record")), "$.cantidad", "int")
 
     def txt(key: str) -> F.Column:
         return F.try_variant_get(v, f"$.{key}", "string")
@@ -372,9 +380,7 @@ def conformed_offers(feeds: DataFrame) -> DataFrame:
         F.size(spec_obj).cast("int"),
         F.aggregate(spec_list, F.lit(0), lambda acc, m: acc + F.coalesce(F.size(m), F.lit(0))),
     )
-    # Price texts as their JSON text: a number keeps its fraction digits (21.0 stays 21.0).
-    list_text = F.get_json_object(F.col("record"), "$.precioOriginal")
-    sale_text = F.get_json_object(F.col("record"), "$.precioRebajado")
+    list_text, sale_text = txt("precioOriginal"), txt("precioRebajado")
     list_price, sale_price = typed_prices(list_text, sale_text)
     return offers.select(
         "path", "pos", "run_id", F.col("shop").alias("feed_shop"),
@@ -385,7 +391,7 @@ def conformed_offers(feeds: DataFrame) -> DataFrame:
         txt("divisa").alias("currency"), txt("tipo").alias("product_type"),
         txt("marca").alias("brand_key"), txt("modelo").alias("model_key"),
         F.try_variant_get(v, "$.agotado", "boolean").alias("sold_out"),
-        F.try_variant_get(v, "$.cantidad", "int").alias("quantity"),
+        quantity.alias("quantity"),
         categories.alias("categories"),
         spec_count.alias("spec_count"),
         txt("imagen").alias("image"),

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrina.operators.joins import bounded_broadcast
 from vitrina.plans.feeds import TIME_FORMAT, conformed_offers, feed_load_plan
+from vitrina.session import stage
 from vitrina.sources import feeds as fd
 from vitrina.sources import tables
 
@@ -14,23 +16,27 @@ from vitrina.sources import tables
 DISTINCT_RSD = 0.01
 
 
-def accepted_offers(feeds: DataFrame) -> DataFrame:
-    """Typed offers of every feed that passes the gate, first element per URL within a feed."""
-    gate = feed_load_plan(feeds).passing.select(
-        "path", F.col("shop_key").alias("shop"),
+def accepted_feeds(feeds: DataFrame) -> DataFrame:
+    """The feeds that pass the gate, without their bodies: ``path``, ``run_id``, ``shop``, ``observed_at``."""
+    return stage(feed_load_plan(feeds).passing.select(
+        "path", "run_id", F.col("shop_key").alias("shop"),
         F.try_to_timestamp(F.col("last_update"), F.lit(TIME_FORMAT)).alias("observed_at"),
-    )
-    offers = conformed_offers(feeds).join(gate, "path", "inner")
+    ))
+
+
+def accepted_offers(feeds: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Typed offers of the ``accepted`` feeds, first element per URL within a feed."""
+    keys = bounded_broadcast(accepted.select("path", "shop", "observed_at"))
+    offers = conformed_offers(feeds.join(keys.select("path"), "path", "left_semi")).join(keys, "path", "inner")
     first = offers.groupBy("path", "url").agg(F.min_by(F.struct(*offers.columns), F.col("pos")).alias("o"))
     return first.select("o.*")
 
 
 def latest_catalog_frame(feeds: DataFrame) -> DataFrame:
-    offers = accepted_offers(feeds)
-    latest = offers.select("shop", "path", "run_id", "observed_at").distinct().groupBy("shop").agg(
-        F.max_by("path", F.struct("observed_at", "run_id")).alias("path")
-    )
-    return offers.join(latest, ["shop", "path"], "left_semi").select(
+    """Offers of the latest accepted feed of each shop; only those feeds are read."""
+    accepted = accepted_feeds(feeds)
+    latest = accepted.groupBy("shop").agg(F.max_by("path", F.struct("observed_at", "run_id")).alias("path"))
+    return accepted_offers(feeds, accepted.join(latest, ["shop", "path"], "left_semi")).select(
         "shop", "run_id", "url", "title", "brand_key", "model_key", "list_price", "sale_price", "sold_out"
     )
 
@@ -59,7 +65,8 @@ def cross_shop_match(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, base: str) -> DataFrame:
-    return accepted_offers(tables.read_feeds(spark, base))
+    feeds = tables.read_feeds(spark, base)
+    return accepted_offers(feeds, accepted_feeds(feeds))
 
 
 def price_history(spark: SparkSession, base: str) -> DataFrame:

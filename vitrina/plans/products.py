@@ -173,7 +173,7 @@ def refresh_offers(spark: SparkSession, base: str) -> DataFrame:
     evaluated = stage(of.evaluate_offers(detail))
     unlisted = visits.join(latest, page, "left_anti").select("run_id", "shop", F.col("canonical_url").alias("url"), "capture_id", F.lit("unlisted").alias("reason"))
     rejected = of.rejected(evaluated).select("run_id", "shop", F.col("canonical_url").alias("url"), "capture_id", F.col("reject_reason").alias("reason"))
-    set_aside(rejected.union(unlisted), base, "refresh_offers")
+    set_aside(rejected.union(unlisted), visits, base, "refresh_offers")
     return of.accepted(evaluated).join(latest.select(*page, F.col("listed.run_id").alias("card_run_id")), page).select(
         "run_id", "shop", F.col("canonical_url").alias("url"), "card_run_id", *CONTENT
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import quality as q
 from vitrina.operators.profiles import SHOPS
-from vitrina.operators.publish import open_load, read_table, write_table
+from vitrina.operators.publish import read_rejects, write_rejects
 from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, Crawl, crawl_gate, default_targets, feed_records, load_crawl
 from vitrina.plans.feeds import feed_load_plan
 from vitrina.session import stage
@@ -40,7 +40,7 @@ def crawl_summary(c: Crawl, seed: int) -> DataFrame:
 
 def feed_summary(feeds: DataFrame, manifests: DataFrame, seed: int) -> DataFrame:
     """Verdicts of fed shops; one failing feed fails the shop, a feed set aside gives no verdict."""
-    gate = feed_load_plan(feeds, seed, materialize=True).gate
+    gate = feed_load_plan(feeds, seed).gate
     judged = gate.groupBy(*KEYS).agg(
         F.bool_and("passed").alias("passed"), F.sum(F.col("n_elements") - 1).alias("offers"),
         F.sum("errors").alias("errors"), F.sum("warnings").alias("warnings"),
@@ -68,21 +68,15 @@ def run_quarantine(spark: SparkSession, base: str, targets: list[str] | None = N
     feeds, manifests = tables.read_feeds(spark, base), tables.read_manifests(spark, base)
     pages = c.rejects.select(*KEYS, F.lit("page").alias("kind"), F.col("url").alias("item"), F.col("reject_reason").alias("reason"))
     files = fd.feed_quarantine(feeds, manifests).select(*KEYS, F.lit("feed").alias("kind"), F.coalesce("path", F.lit("")).alias("item"), "reason")
-    starts = [
-        c.pages.select("run_id", F.col("fetched_at").alias("started_at")),
-        feeds.select("run_id", "written_at"),
-        manifests.where("source = 'feeds'").select("run_id", "started_at"),
-    ]
-    runs = reduce(DataFrame.union, starts).groupBy("run_id").agg(F.min("started_at").alias("started_at"))
-    return republished(stage(pages.union(files)), runs, targets or default_targets(spark, base, "run_quarantine"))
+    runs = [table.select("run_id") for table in (c.pages, feeds, manifests.where("source = 'feeds'"))]
+    return republished(stage(pages.union(files)), reduce(DataFrame.union, runs), targets or default_targets(spark, base, "run_quarantine"))
 
 
 def republished(rejects: DataFrame, runs: DataFrame, targets: list[str]) -> DataFrame:
     """Replace the rejects of ``runs`` in every target; return what each target then holds for all runs."""
-    load_id = open_load(runs, targets)
     held = []
     for number, target in enumerate(targets, 1):
-        write_table(rejects, target, "quarantine", load_id)
-        rows = read_table(rejects.sparkSession, target, "quarantine", rejects.schema)
+        write_rejects(rejects, runs, target)
+        rows = read_rejects(rejects.sparkSession, target, rejects.schema)
         held.append(rows.select(F.lit(number).alias("target"), *KEYS, "kind", "item", "reason"))
     return reduce(DataFrame.union, held)
