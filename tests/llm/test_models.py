@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import math
 import os
 
@@ -85,6 +86,29 @@ def test_long_pieces_and_the_ends_of_long_words_count():
     assert np.allclose(model.chances[0], model.chances[1])
 
 
+def test_very_long_words_are_scored_whole():
+    """Against a plain forward pass in logarithms, with pieces that cross the edges of blocks."""
+    pieces = ["^", "^ab", "a", "b", "ab", "bab", "aabba"]
+    chances = np.random.default_rng(1).random((len(pieces) + 1, 2)) / 20
+    model = language.PieceModel(["x", "y"], language.PieceTable(pieces), chances)
+    pick = random.Random(2)
+    for length in (500, language.BLOCK - 1, language.BLOCK, language.BLOCK + 1, 3 * language.BLOCK + 5):
+        word = "".join(pick.choice("aab") for _ in range(length))
+        marked, best = "^" + word, np.full((length + 2, 2), -np.inf)
+        best[0] = 0
+        for end in range(1, length + 2):
+            for piece, chance in zip(pieces, chances, strict=False):
+                if marked.endswith(piece, 0, end):
+                    best[end] = np.logaddexp(best[end], best[end - len(piece)] + np.log(chance * language.SCALE ** len(piece)))
+        assert np.allclose(model.word_scores(["ab", word, "b"])[1], best[-1]), length
+
+
+def test_numbers_are_no_letters():
+    model = language.fit_pieces({"aa": {"ab": 3}, "bb": {"b": 3}}, ["a", "b"])
+    assert [name for name, _ in language.judged(["½ ² ① Ⅷ 12 _ ?", "½a", "一"], model)] == ["und", "aa", language.judged(["一"], model)[0][0]]
+    assert language.judged(["一"], model)[0][0] != "und"
+
+
 def test_languages_of_all_documents(docs, nothing):
     vocabulary = language.default_vocabulary()
     known = language.fit_languages(docs.where("doc_id % 2 = 0"), vocabulary)

@@ -83,7 +83,7 @@ def _plain_guesses(value, ranks):
         costs = [best[end - 1] + secrets._character(value[end - 1])]
         for start in range(end):
             part = value[start:end]
-            if part in ranks and len(part) <= secrets.LONGEST_WORD:
+            if part in ranks:
                 costs.append(best[start] + math.log10(ranks[part] + 1))
             if len(part) > 2 and len(set(part)) == 1:
                 costs.append(best[start] + secrets._character(part[0]) + math.log10(len(part)))
@@ -95,13 +95,15 @@ def _plain_guesses(value, ranks):
 
 def test_runs_may_begin_and_end_anywhere():
     """Made-up values, without dates, against all segmentations."""
-    ranks = {"password": 90, "qwe": 1, "eee": 4, "poi": 2, "rty": 3, "asdf": 1, "aaab": 1}
+    ranks = secrets.Ranks({"password": 90, "qwe": 1, "eee": 4, "poi": 2, "rty": 3, "asdf": 1, "aaab": 1})
     pick = random.Random(4)
     values = ["1234567890password", *("".join(pick.choice(["qwe", "r", "ty", "eee", "p", "oi", "asd", "f", "aaa", "b", "345", "password"]) for _ in range(12)) for _ in range(300))]
     for value in values:
         assert math.isclose(secrets.log10_guesses(value, ranks), _plain_guesses(value, ranks)), value
     known = secrets.word_ranks(secrets.default_vocabulary())
     assert secrets.find_secrets("pwd: 1234567890password", known, 9.0) == []
+    longest = max(known, key=len)
+    assert len(longest) > 20 and secrets.log10_guesses(longest, known) <= math.log10(known[longest] + 1)
 
 
 def test_guesses_rank_values():

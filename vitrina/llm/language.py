@@ -18,9 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = re.compile(r"[^\W\d_]+")
-# Longer words are scored in parts of this many characters, which bounds the memory of one word.
-LONGEST_WORD = 200
+# Python counts numbers like ½ and Ⅷ among the word characters; they are no letters.
+NUMBERS = "".join(char for char in map(chr, range(0xAA, 0x20000)) if char.isnumeric() and not char.isalpha())
+WORDS = re.compile(rf"[^\W\d_{NUMBERS}]+")
+# Longer words are scored in blocks of so many characters, which bounds the memory of one word.
+BLOCK = 2000
+# For the fit, longer words count as several.
+LONGEST_FITTED = 200
 # Each character's share is scaled by this factor in every language, which cancels out.
 SCALE = 16.0
 # After so many characters a word's sums are counted in a new unit, so that they stay within range.
@@ -60,8 +64,13 @@ class PieceModel:
         if new:
             start = len(self.cache)
             self.cache.update(zip(new, range(start, start + len(new)), strict=True))
-            _, whole, units = forward(lat := lattice(new, self.table), self.chances)
-            self.known = [np.concatenate([*self.known, np.log(whole) + units[lat.first + lat.lengths]])]
+            short = [word if len(word) <= BLOCK else "" for word in new]
+            _, whole, units = forward(lat := lattice(short, self.table), self.chances)
+            scores = np.log(whole) + units[lat.first + lat.lengths]
+            for number, word in enumerate(new):
+                if len(word) > BLOCK:
+                    scores[number] = long_word_score(word, self.table, self.chances)
+            self.known = [np.concatenate([*self.known, scores])]
         return self.known[0][np.fromiter(map(self.cache.__getitem__, words), np.int64, len(words))]
 
 
@@ -114,10 +123,10 @@ def _grown(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (hashes ^ codes) * np.uint64(0x9E3779B97F4A7C15) ^ (hashes >> np.uint64(29))
 
 
-def lattice(words: list[str], table: PieceTable) -> Lattice:
-    """Find all pieces in all words at once, one piece length after the other."""
-    lengths = np.array([len(word) + 1 for word in words], np.int64)
-    codes = _codes(["^" + word for word in words])
+def lattice(words: list[str], table: PieceTable, mark: str = "^") -> Lattice:
+    """Find all pieces in all words at once, one piece length after the other; ``mark`` begins each word."""
+    lengths = np.array([len(mark) + len(word) for word in words], np.int64)
+    codes = _codes([mark + word for word in words])
     word = np.repeat(np.arange(len(words)), lengths)
     start = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     at, hashes, found = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
@@ -135,19 +144,22 @@ def lattice(words: list[str], table: PieceTable) -> Lattice:
     return Lattice(*(column[order] for column in spans), lengths)
 
 
-def forward(lat: Lattice, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def forward(lat: Lattice, chances: np.ndarray, begun: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sums over all segmentations up to each position, those of the whole words, and the units' logarithms.
 
     Positions are those of ``Lattice.first``. The sum at a position is counted in a unit of its own,
-    which is 1 in words of fewer than ``UNIT_LENGTH`` characters.
+    which is 1 in words of fewer than ``UNIT_LENGTH`` characters. ``begun`` gives the sums at the first
+    positions of a single word whose beginning was summed before.
     """
     first = lat.first
     sums = np.zeros((int((lat.lengths + 1).sum()), chances.shape[1]))
     sums[first] = 1.0
+    if begun is not None:
+        sums[: len(begun)] = begun
     units = np.zeros_like(sums)
     longest, reach = int(lat.lengths.max(initial=0)), int((lat.end - lat.start).max(initial=1))
     bounds = np.searchsorted(lat.end, np.arange(1, longest + 2))
-    for end in range(1, longest + 1):
+    for end in range(1 if begun is None else len(begun), longest + 1):
         part = slice(bounds[end - 1], bounds[end])
         word, start = lat.word[part], lat.start[part]
         if not len(word):
@@ -173,9 +185,25 @@ def backward(lat: Lattice, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return forward(flipped, chances)
 
 
+def long_word_score(word: str, table: PieceTable, chances: np.ndarray) -> np.ndarray:
+    """Log-probabilities of one word, block by block.
+
+    Pieces may begin in one block and end in the next, so each block hands over the sums at its last
+    positions, as many as the longest piece has characters.
+    """
+    word, begun, unit = "^" + word, np.ones((1, chances.shape[1])), np.zeros(chances.shape[1])
+    for end in range(BLOCK, len(word) + BLOCK, BLOCK):
+        start = end - BLOCK - (len(begun) - 1)
+        sums, _, units = forward(lattice([word[start:end]], table, ""), chances, begun)
+        unit += units[-1]
+        last = slice(-min(len(sums), table.longest + 1), None)
+        begun = sums[last] * np.exp(units[last] - units[-1])
+    return np.log(begun[-1]) + unit
+
+
 def parts(word: str) -> list[str]:
-    """The word itself, or its parts if it is longer than ``LONGEST_WORD``."""
-    return [word[at : at + LONGEST_WORD] for at in range(0, len(word), LONGEST_WORD)]
+    """The word itself, or its parts if it is longer than ``LONGEST_FITTED``."""
+    return [word[at : at + LONGEST_FITTED] for at in range(0, len(word), LONGEST_FITTED)]
 
 
 def fit_pieces(counts: dict[str, dict[str, int]], pieces: list[str], passes: int = 3, floor: float = 1e-7) -> PieceModel:
@@ -250,9 +278,6 @@ def _warmed(model: PieceModel) -> PieceModel:
 def judged(texts: Iterable[str | None], model: PieceModel) -> list[tuple[str, float]]:
     """The likeliest language of each text and its probability."""
     split = [WORDS.findall((text or "").lower()) for text in texts]
-    for number, words in enumerate(split):
-        if words and len(max(words, key=len)) > LONGEST_WORD:
-            split[number] = [part for word in words for part in parts(word)]
     found = [("und", 0.0)] * len(split)
     filled = [number for number, words in enumerate(split) if words]
     if not filled or not model.languages:

@@ -27,17 +27,24 @@ CONTEXT = re.compile(
 KINDS = ("assign", "access", "hex", "guess")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
-LONGEST_WORD = 20
 SPANS = "array<struct<kind:string,start:int,end:int,log10_guesses:double>>"
 
 
+class Ranks(dict[str, int]):
+    """Known words and their rank, from 1, and how long the longest of them is."""
+
+    def __init__(self, ranks: dict[str, int]) -> None:
+        super().__init__(ranks)
+        self.longest = max(map(len, ranks), default=0)
+
+
 @lru_cache(maxsize=2)
-def word_ranks(vocabulary: str) -> dict[str, int]:
+def word_ranks(vocabulary: str) -> Ranks:
     """Whole words of a public vocabulary file and their rank, common ones first."""
     with open(vocabulary, encoding="utf-8") as file:
         pieces = json.load(file)["model"]["vocab"]
     words = (piece.removesuffix("</w>") for piece in sorted(pieces, key=pieces.get) if piece.endswith("</w>"))
-    return {word: rank for rank, word in enumerate((word for word in words if len(word) > 2 and word.isascii() and word.isalpha()), 1)}
+    return Ranks({word: rank for rank, word in enumerate((word for word in words if len(word) > 2 and word.isascii() and word.isalpha()), 1)})
 
 
 def _neighbours() -> set[str]:
@@ -71,7 +78,7 @@ def _cheapest_run(starts: list[int], best: list[float], end: int) -> float:
     return least
 
 
-def log10_guesses(value: str, ranks: dict[str, int]) -> float:
+def log10_guesses(value: str, ranks: Ranks) -> float:
     """The cost of the cheapest segmentation of ``value``, as a power of ten.
 
     Repeats and keyboard walks may begin and end anywhere. Few of their starts stay in question at a
@@ -95,7 +102,7 @@ def log10_guesses(value: str, ranks: dict[str, int]) -> float:
             break
         here = best[start]
         options = [(start + 1, _character(value[start]))]
-        for end in range(start + 3, min(start + LONGEST_WORD, len(value)) + 1):
+        for end in range(start + 3, min(start + ranks.longest, len(value)) + 1):
             rank = ranks.get(lower[start:end])
             if rank:
                 options.append((end, math.log10(rank + 1) + (0.3 if value[start:end] != lower[start:end] else 0)))
@@ -107,7 +114,7 @@ def log10_guesses(value: str, ranks: dict[str, int]) -> float:
     return best[-1]
 
 
-def find_secrets(text: str | None, ranks: dict[str, int], least: float) -> list[tuple[str, int, int, float | None]]:
+def find_secrets(text: str | None, ranks: Ranks, least: float) -> list[tuple[str, int, int, float | None]]:
     """All spans of ``text`` by start, then kind: (kind, start, end, cost of the value if it has one)."""
     text, found = text or "", []
     if ":" in text or "=" in text:
