@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -49,6 +50,15 @@ def test_words_are_encoded_as_in_their_text():
     assert [ids.tolist() for ids in encoder.encode(texts)] == want
 
 
+def test_random_texts_are_encoded_as_by_the_tokenizer():
+    """Made-up texts of letters, marks and spaces that are easily told apart wrongly."""
+    encoder, pick = packing.Encoder(packing.default_tokenizer()), random.Random(1)
+    signs = "a|B|é|É|İ|Σ|ς|ß|'s|'|’|1|½|汉|_|-|.|,| |\n|e\u0301|\u0301|ǅ|ю|\u212a|\u200b|\xa0|ﬁ|ª|º|\x85|…|\x1c|the|tion".split("|")
+    texts = ["".join(pick.choice(signs) for _ in range(pick.randrange(1, 12))) for _ in range(5000)] + ["x" * 63 + "é", "x" * 65, "é" * 64]
+    want = [one.ids for one in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_placement_is_complete_and_within_limits():
     pick, limits = np.random.default_rng(3), np.array([100, 6, 60])
     tokens = pick.integers(1, 60, 400)

@@ -14,14 +14,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from vitrina.llm.word_pieces import WordPieces
+
 END = 2
-# A full stop or comma that ends a word is a token of its own, so the word can be encoded without it.
-STOP = re.compile(rb"[.,](?<=[a-z][.,])(?=\s)")
 # Pieces that wait in a task to be placed together.
 WAITING = 4096
 # A sequence counts as full when no more than this share of it is free.
 SLACK = 0.005
-CACHED_WORDS = 500_000
+# Words remembered in each of two halves; when the newer one is full, the older one is dropped.
+CACHED_WORDS = 250_000
+# Words put together from pieces here: so many letters of Western alphabets, and marks after them.
+LONGEST_STEM = 64
+STEM = re.compile(r"([a-zß-öø-ÿ]{1,64})([!-/:-@\[-`{-~]*)")
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -37,27 +41,50 @@ class Limits:
 class Encoder:
     """Token ids of texts, with words encoded once and remembered.
 
-    For vocabularies that drop white space, so that a text's ids are those of its words in turn.
+    For byte-level vocabularies that drop white space and keep letters apart from marks, so that a
+    text's ids are those of its words in turn.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.pieces = Tokenizer.from_file(path), WordPieces(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Little-endian 32-bit ids of each text, without an end mark."""
-        split = [STOP.sub(rb" \g<0>", (text or "").encode().lower()).split() for text in texts]
+        split = [(text or "").encode().lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update(zip(part, (pack_ids(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)), strict=True))
+            self.known, self.older = {}, self.known
+        new = set().union(*split).difference(self.known)
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(again)
+        self._learn(list(new.difference(again)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words: letters with marks after them by their pieces, all others by the tokenizer."""
+        plain = [word for word in words if word.isalpha() and len(word) <= LONGEST_STEM]
+        others = list(set(words).difference(plain))
+        whole, marked = [], []
+        lowered = b"\n".join(others).decode().lower().split("\n") if others else []
+        for word, lower in zip(others, lowered, strict=True):
+            parts = STEM.fullmatch(lower)
+            if parts:
+                marked.append((word, *parts.groups()))
+            else:
+                whole.append(word.decode())
+        ends = self._tokens(list({tail for _, _, tail in marked}))
+        self.known.update(zip(plain, self.pieces.encode(plain), strict=True))
+        stems = self.pieces.encode([stem.encode() for _, stem, _ in marked])
+        self.known.update((word, ids + ends[tail]) for (word, _, tail), ids in zip(marked, stems, strict=True))
+        self.known.update((text.encode(), ids) for text, ids in self._tokens(whole).items())
+
+    def _tokens(self, texts: list[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return {text: pack_ids(f"<{len(one.ids)}I", *one.ids) for text, one in zip(texts, found, strict=True)}
+
 
 def place(sizes: np.ndarray, limits: np.ndarray) -> list[list[int]]:
     """Group items so that no group's sum exceeds ``limits`` in any dimension.
