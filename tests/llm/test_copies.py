@@ -114,3 +114,15 @@ def test_components_of_random_links(spark):
 @pytest.mark.parametrize("find", [exact_dedup.exact_duplicates, jaccard.near_duplicates])
 def test_no_documents(nothing, find):
     assert find(nothing).count() == 0
+
+
+def test_an_index_with_a_name_knows_earlier_documents(spark, scratch):
+    def found(*rows):
+        docs = spark.createDataFrame(list(rows), "doc_id long, text string")
+        kept = exact_dedup.exact_duplicates(docs, path=f"{scratch}/named-index", buckets=4)
+        return {row.doc_id: row.keep_id for row in kept.collect()}
+
+    tables = len(spark.catalog.listTables())
+    assert found((5, "a"), (6, "b")) == {5: 5, 6: 6}
+    assert found((1, "a "), (2, "a"), (3, "c")) == {1: 1, 2: 5, 3: 3}
+    assert len(spark.catalog.listTables()) == tables

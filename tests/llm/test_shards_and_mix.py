@@ -70,3 +70,17 @@ def test_large_rates_and_odd_documents(spark, docs, nothing):
     assert mixed.select("doc.*").columns == docs.columns
     assert len(per_doc) == docs.where("source = 's'").count() and all(50 < row["count"] < 150 for row in per_doc)
     assert mixing.mix(nothing, mixing.source_sizes(nothing), weights).count() == 0
+
+
+def test_small_groups_of_equal_texts_stay_together(spark):
+    """Made-up groups of 1 to 25 copies: hardly any group is cut, and sizes stay near equal."""
+    texts = [f"{group} " * (5 + group % 60) for group in range(1500) for _ in range(1 + (group % 7 == 0) * (group % 25))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.shard_documents(docs, 8).collect()
+    shards, sizes = {}, [0] * 8
+    for row in rows:
+        shards.setdefault(texts[row.doc_id], set()).add(row.shard)
+        sizes[row.shard] += row.size
+    groups = [shards[text] for text in shards if texts.count(text) > 1]
+    assert len(groups) > 150 and sum(len(found) > 1 for found in groups) <= 0.02 * len(groups)
+    assert max(sizes) <= 1.01 * min(sizes)

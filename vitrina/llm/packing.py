@@ -25,7 +25,7 @@ SLACK = 0.005
 CACHED_WORDS = 250_000
 # Words put together from pieces here: so many letters of Western alphabets, and marks after them.
 LONGEST_STEM = 64
-STEM = re.compile(r"([a-zß-öø-ÿ]{1,64})([!-/:-@\[-`{-~]*)")
+PARTS = re.compile(r"^(?:([a-zß-öø-ÿ]{1,64})([!-/:-@\[-`{-~]*)|.+)$", re.MULTILINE)
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -67,19 +67,15 @@ class Encoder:
         """Encode new words: letters with marks after them by their pieces, all others by the tokenizer."""
         plain = [word for word in words if word.isalpha() and len(word) <= LONGEST_STEM]
         others = list(set(words).difference(plain))
-        whole, marked = [], []
-        lowered = b"\n".join(others).decode().lower().split("\n") if others else []
-        for word, lower in zip(others, lowered, strict=True):
-            parts = STEM.fullmatch(lower)
-            if parts:
-                marked.append((word, *parts.groups()))
-            else:
-                whole.append(word.decode())
+        lowered = b"\n".join(others).decode().lower()
+        parts = list(zip(others, PARTS.findall(lowered), strict=True)) if others else []
+        marked = [(word, stem.encode(), tail) for word, (stem, tail) in parts if stem]
         ends = self._tokens(list({tail for _, _, tail in marked}))
         self.known.update(zip(plain, self.pieces.encode(plain), strict=True))
-        stems = self.pieces.encode([stem.encode() for _, stem, _ in marked])
+        stems = self.pieces.encode([stem for _, stem, _ in marked])
         self.known.update((word, ids + ends[tail]) for (word, _, tail), ids in zip(marked, stems, strict=True))
-        self.known.update((text.encode(), ids) for text, ids in self._tokens(whole).items())
+        whole = self._tokens([word.decode() for word, (stem, _) in parts if not stem])
+        self.known.update((text.encode(), ids) for text, ids in whole.items())
 
     def _tokens(self, texts: list[str]) -> dict[str, bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -96,11 +92,13 @@ def place(sizes: np.ndarray, limits: np.ndarray) -> list[list[int]]:
     kinds, kind = np.unique(sizes, axis=0, return_inverse=True)
     members = np.split(np.argsort(kind.ravel(), kind="stable"), np.cumsum(np.bincount(kind.ravel(), minlength=len(kinds)))[:-1]) if len(sizes) else []
     left = np.array([len(items) for items in members], np.int64)
-    scaled, groups = kinds / limits, []
+    scaled, columns, groups = kinds / limits, list(kinds.T.copy()), []
     while left.any():
         room, group = limits.astype(np.int64), []
         while True:
-            fits = (left > 0) & (kinds <= room).all(axis=1)
+            fits = left > 0
+            for column, free in zip(columns, room, strict=True):
+                fits &= column <= free
             if not fits.any():
                 break
             best = int(np.where(fits, scaled @ (room / limits), -1.0).argmax())

@@ -46,8 +46,11 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
-    """A shuffled mix of all sources, weighted by the square root of their size."""
-    docs = documents(spark, base)
+    """A shuffled mix of all sources, weighted by the square root of their size.
+
+    ``copy`` and ``rate`` take the place of columns of those names that the documents may have.
+    """
+    docs = documents(spark, base).drop("copy", "rate")
     sizes = mixing.source_sizes(docs)
     return mixing.mix(docs, sizes, mixing.tempered_weights(sizes)).select("doc.*", "copy", "rate")
 

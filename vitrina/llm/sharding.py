@@ -19,7 +19,8 @@ def balanced_shards(items: DataFrame, shards: int, rounds: int = 4) -> DataFrame
     """Assign items to ``shards`` shards of nearly equal total size, cutting few links.
 
     ``items`` holds ``item`` (unique, not null), ``size`` (a positive long) and ``link``; items with
-    one non-null ``link`` value are linked with each other. All start in a shard chosen by hash. In
+    one non-null ``link`` value are linked with each other and start in one shard, chosen by hash; of
+    a link that takes more than a tenth of a shard, each item starts where its own hash says. In
     each round every linked item asks for the shard that holds most of its link's size. A quota for
     each pair of shards (as much as moves the other way, and a share of the free room) decides which
     part of the requests is met, so that no shard outgrows its capacity. Two last passes even out the
@@ -28,7 +29,12 @@ def balanced_shards(items: DataFrame, shards: int, rounds: int = 4) -> DataFrame
     """
     count, total = items.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     capacity = total / shards
-    state = items.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)).cast("int"))
+    # Fewer than 10 * shards links are that large.
+    large = items.where("link is not null").groupBy("link").agg(F.sum("size").alias("held")).where(F.col("held") > capacity / 10)
+    start = F.when(F.col("large") | F.col("link").isNull(), F.xxhash64("item")).otherwise(F.xxhash64("link", F.lit("start")))
+    state = items.join(F.broadcast(large.select("link", F.lit(True).alias("large"))), "link", "left").select(
+        "item", "size", "link", F.pmod(start, F.lit(shards)).cast("int").alias("shard")
+    )
     for step in range(rounds):
         held = state.where("link is not null").groupBy("link", "shard").agg(F.sum("size").alias("held"), F.count(F.lit(1)).alias("items"))
         best = held.groupBy("link").agg(
