@@ -136,6 +136,17 @@ def test_capture_stream_equals_ungated_offers(spark, base):
     assert got == want
 
 
+def test_capture_stream_without_captures_or_offers(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="capstream-empty-")
+    captures = spark.read.parquet(os.path.join(sf0001, "page_captures.parquet"))
+    spark.read.parquet(os.path.join(sf0001, "shop_seeds.parquet")).write.parquet(f"{root}/shop_seeds.parquet")
+    for name, rows in (("none", captures.where("false")), ("errors", captures.where("status >= 400"))):
+        rows.coalesce(1).write.parquet(f"{root}/{name}/page_captures.parquet")
+        spark.read.parquet(f"{root}/shop_seeds.parquet").write.parquet(f"{root}/{name}/shop_seeds.parquet")
+        found = ingest.capture_stream_offers(spark, f"{root}/{name}", target=f"{root}/{name}/out", checkpoint=f"{root}/{name}/cp")
+        assert found.count() == 0 and found.columns == list(of.OFFER_COLUMNS)
+
+
 def test_feed_stream_load_equals_batch(spark, base):
     root = tempfile.mkdtemp(prefix="feedstream-")
     got = _rows(ingest.feed_stream_load(
@@ -143,3 +154,8 @@ def test_feed_stream_load_equals_batch(spark, base):
     ))
     want = _rows(fl.feed_load(spark, base, loaded_at=LOADED_AT, targets=[os.path.join(root, "batch")]))
     assert got == want
+    rejects = [
+        _rows(table.select("run_id", "shop", "path", "reason"))
+        for table in (ingest.streamed_table(spark, os.path.join(root, "a"), "quarantine"), read_table(spark, os.path.join(root, "batch"), "quarantine"))
+    ]
+    assert rejects[0] == rejects[1]

@@ -19,6 +19,7 @@ from vitrina.operators.publish import DATA_TABLES, publish, read_table, write_ta
 from vitrina.plans import crawl as cr
 from vitrina.plans import feeds as fl
 from vitrina.session import input_tag, job_dir, stage
+from vitrina.sources import feeds as fd
 from vitrina.sources import tables
 
 
@@ -99,8 +100,12 @@ GATE_TABLE = "feed_gate"
 STREAM_LOAD = "stream"
 
 
-def load_feed_batch(batch: DataFrame, batch_id: int, spark: SparkSession, targets: list[str], seed: int, loaded_at: str) -> None:
-    """Validate and load the files of one batch; then refresh the statuses of the runs they touch.
+# Expected feeds that haven't arrived lie in a partition beside those of the batches.
+ABSENT = -1
+
+
+def load_feed_batch(batch: DataFrame, batch_id: int, spark: SparkSession, manifests: DataFrame, targets: list[str], seed: int, loaded_at: str) -> None:
+    """Validate and load the files of one batch; then refresh the statuses and missing feeds of the runs they touch.
 
     Whatever a batch writes lies in partitions named after it. A batch that is run again after a
     crash, at any point and in any target, overwrites them with the same rows.
@@ -113,7 +118,7 @@ def load_feed_batch(batch: DataFrame, batch_id: int, spark: SparkSession, target
     if fresh.isEmpty():
         return
     load, plan = fl.load_tables(fresh, None, seed, loaded_at)
-    gate = plan.checked.select("run_id", "path", "written_at", F.lower("name").alias("shop_key"), "reason").join(
+    gate = plan.checked.select("run_id", "shop", "path", "written_at", F.lower("name").alias("shop_key"), "reason").join(
         plan.gate.select("path", "passed", "warnings", "errors", (F.col("n_elements") - 1).alias("n_offers")), "path", "left"
     ).withColumn("batch", F.lit(batch_id))
     gate = stage(gate)
@@ -132,12 +137,17 @@ def load_feed_batch(batch: DataFrame, batch_id: int, spark: SparkSession, target
         "run_id", "started_at", F.coalesce("statuses", F.create_map().cast("map<string,boolean>")).alias("statuses")
     )
     runs = stage(runs)
+    absent = fd.missing_feeds(known, manifests).join(touched, "run_id", "left_semi").withColumns(
+        {"logged_at": F.lit(loaded_at).cast("timestamp"), "batch": F.lit(ABSENT)}
+    )
+    absent = stage(absent)
     for target in targets:
+        write_table(absent, target, "quarantine", STREAM_LOAD, "batch")
         write_table(runs, target, "runs", STREAM_LOAD)
 
 
 GATE_SCHEMA = (
-    "path string, written_at timestamp, shop_key string, reason string, passed boolean, warnings int, errors int, "
+    "shop string, path string, written_at timestamp, shop_key string, reason string, passed boolean, warnings int, errors int, "
     "n_offers int, batch long, run_id string"
 )
 
@@ -147,8 +157,14 @@ def _gate(spark: SparkSession, target: str) -> DataFrame:
 
 
 def streamed_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """A table of the feed stream. Offers and snapshots of a shop whose later feed failed don't count."""
+    """A table of the feed stream.
+
+    Offers and snapshots of a shop whose later feed failed don't count, nor do feeds once missing that came later.
+    """
     rows = read_table(spark, target, name)
+    if name == "quarantine":
+        arrived = _gate(spark, target).select("run_id", "shop", F.lit(True).alias("arrived")).distinct()
+        return rows.join(arrived, ["run_id", "shop"], "left").where("path is not null or arrived is null").select(rows.columns)
     if name not in ("offers", "shop_snapshots"):
         return rows
     passed = read_table(spark, target, "runs").select("run_id", F.explode("statuses").alias("shop", "passed")).where("passed")
@@ -164,7 +180,8 @@ def feed_stream_load(spark: SparkSession, base: str, seed: int = cr.DEFAULT_SAMP
     checkpoint = checkpoint or f"{root}/checkpoint"
     stamp = loaded_at or fl.default_loaded_at(tables.read_feeds(spark, base).select("written_at"))
     stream = _stream(spark, base, "feed_files")
-    _run(stream.writeStream.foreachBatch(lambda b, number: load_feed_batch(b, number, spark, targets, seed, stamp)), checkpoint)
+    manifests = tables.read_manifests(spark, base)
+    _run(stream.writeStream.foreachBatch(lambda b, number: load_feed_batch(b, number, spark, manifests, targets, seed, stamp)), checkpoint)
     if not _exists(spark, f"{targets[0]}/{GATE_TABLE}"):
         return fl.verdicts(spark.createDataFrame([], GATE_SCHEMA))
     return fl.verdicts(_gate(spark, targets[0]).where(F.col("reason").isNull()))
@@ -175,6 +192,7 @@ def feed_stream_load(spark: SparkSession, base: str, seed: int = cr.DEFAULT_SAMP
 # ---------------------------------------------------------------------------------------------
 
 EXTRACTED_TABLE = "extracted_pages"
+STREAMED_OFFER_SCHEMA = cr.PUBLISHED_OFFER_SCHEMA.removesuffix(", snapshot_id string")
 
 
 def extract_capture_batch(batch: DataFrame, spark: SparkSession, base: str, out: str) -> None:
@@ -188,7 +206,7 @@ def extract_capture_batch(batch: DataFrame, spark: SparkSession, base: str, out:
     extracted = fr.extracted_pages(batch, seeds)
     extracted.write.mode("append").partitionBy("run_id").parquet(f"{out}/{EXTRACTED_TABLE}")
     touched = batch.select("run_id").distinct()
-    seen = spark.read.parquet(f"{out}/{EXTRACTED_TABLE}").join(touched, "run_id", "left_semi")
+    seen = spark.read.schema(extracted.schema).parquet(f"{out}/{EXTRACTED_TABLE}").join(touched, "run_id", "left_semi")
     pages = fr.choose_pages(seen.select(*fr.PAGE_COLUMNS, "fields"))
     pages = pages.join(fr.crawl_runs(pages), "run_id", "left_semi")
     cards = fr.request_dedup(fr.listing_entries(pages))
@@ -209,5 +227,5 @@ def capture_stream_offers(spark: SparkSession, base: str, max_files: int | None
     stream = _stream(spark, base, "page_captures", max_files)
     _run(stream.writeStream.foreachBatch(lambda b, _id: extract_capture_batch(b, spark, base, out)), checkpoint)
     if not _exists(spark, f"{out}/stream_offers"):
-        return spark.createDataFrame([], "run_id string, shop string, url string")
-    return spark.read.parquet(f"{out}/stream_offers").select(*of.OFFER_COLUMNS)
+        return spark.createDataFrame([], STREAMED_OFFER_SCHEMA)
+    return spark.read.schema(STREAMED_OFFER_SCHEMA).parquet(f"{out}/stream_offers").select(*of.OFFER_COLUMNS)
