@@ -92,8 +92,9 @@ def test_a_batch_that_breaks_off_is_loaded_once(spark, monkeypatch, broken):
 def test_a_late_failing_feed_takes_back_offers_of_its_shop(spark):
     targets = _targets()
     for number, body in enumerate((_feed("Zulo"), _feed("Zulo", logo=None))):
-        batch = spark.read.parquet(f"{_tables(spark, [(str(number), 'zulo', body)])}/feed_files.parquet")
-        ingest.load_feed_batch(batch, number, spark, targets, 0, STAMP)
+        base = _tables(spark, [(str(number), "zulo", body)])
+        batch = spark.read.parquet(f"{base}/feed_files.parquet")
+        ingest.load_feed_batch(batch, number, spark, spark.read.parquet(f"{base}/crawl_manifests.parquet"), targets, 0, STAMP)
         assert ingest.streamed_table(spark, targets[1], "offers").count() == (0 if number else 2)
 
 
