@@ -96,6 +96,5 @@ class PageStore:
         self.fill(named)
         # Two jobs that parse the same page at the same time both store its fields.
         fields = self.stored().dropDuplicates(["body", "profile"])
-        given = named.join(fields, ["body", "profile"])
-        bare = named.where("body is null or profile is null").withColumn("fields", F.create_map().cast(html.FIELDS_TYPE))
-        return given.unionByName(bare).drop("body", "profile")
+        found = named.join(fields, ["body", "profile"], "left").drop("body", "profile")
+        return found.withColumn("fields", F.coalesce("fields", F.create_map().cast(html.FIELDS_TYPE)))

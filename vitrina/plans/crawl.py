@@ -43,7 +43,7 @@ class Crawl:
     """The crawl of every capture run in ``captures``, step by step.
 
     A step is planned when it is first asked for, so a job that needs ids only extracts no fields.
-    With ``materialize`` the evaluated offers are checkpointed, for jobs with several outputs.
+    Evaluated offers are always checkpointed; ``materialize`` is kept for callers and changes nothing.
     """
 
     def __init__(self, captures: DataFrame, seeds: DataFrame, materialize: bool = False) -> None:
@@ -79,8 +79,7 @@ class Crawl:
 
     @cached_property
     def evaluated(self) -> DataFrame:
-        evaluated = of.evaluate_offers(self.detail)
-        return stage(evaluated) if self.materialize else evaluated
+        return stage(of.evaluate_offers(self.detail))
 
     @cached_property
     def headers(self) -> DataFrame:
