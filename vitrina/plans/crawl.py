@@ -148,7 +148,8 @@ def _specs_json(shop: F.Column) -> F.Column:
     return F.when(shop == "zulo", zulo).when(shop == "bengala", bengala).otherwise(F.lit("[{}]"))
 
 
-def _record_values() -> dict[str, F.Column]:
+def record_values() -> dict[str, F.Column]:
+    """The JSON text of every feed record key."""
     return {
         "linkProducto": js.json_string(F.col("url")),
         "titulo": js.json_string(F.col("title")),
@@ -176,7 +177,7 @@ def key_order(shop: str) -> list[str]:
 
 def offer_record(shop: F.Column) -> tuple[F.Column, F.Column]:
     """Each offer as its shop's feed record: JSON text and the key order."""
-    values = _record_values()
+    values = record_values()
     record = None
     order = None
     for s in SHOPS:

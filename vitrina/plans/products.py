@@ -14,7 +14,7 @@ from vitrina.functions import text as tx
 from vitrina.operators import frontier as fr
 from vitrina.operators import offers as of
 from vitrina.operators.joins import bounded_broadcast
-from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, crawl_gate, feed_records, load_crawl, set_aside, typed_prices
+from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, Crawl, crawl_gate, feed_records, load_crawl, set_aside, typed_prices
 from vitrina.session import stage
 from vitrina.sources import tables
 
@@ -27,7 +27,11 @@ CONTENT = (
 
 def gated_offers(spark: SparkSession, base: str, seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
     """Offers of the shops that pass in their run, with ``seen_at``, the crawl time in the shop's header."""
-    c = load_crawl(spark, base, materialize=True)
+    return published_offers(load_crawl(spark, base), seed)
+
+
+def published_offers(c: Crawl, seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
+    """``gated_offers`` of a crawl that the caller has at hand."""
     gate, _ = crawl_gate(feed_records(c), seed)
     heads = c.headers.join(gate.where("passed"), ["run_id", "shop"], "left_semi").select(
         "run_id", "shop", F.try_to_timestamp("last_update", F.lit(TIME_FORMAT)).alias("seen_at")
@@ -158,22 +162,29 @@ def refresh_offers(spark: SparkSession, base: str) -> DataFrame:
     visits = stage(pages.join(starts, "run_id").select(
         "run_id", "started", F.col("url_key").alias("canonical_url"), "shop", "url", "capture_id", "fields"
     ))
+    page = ["run_id", "canonical_url"]
     cards = load_crawl(spark, base).cards
     card = F.struct(*(name for name in cards.columns if name not in ("run_id", "canonical_url")))
-    listed = cards.join(starts, "run_id").select(
-        "canonical_url", card.alias("card"), F.struct("started", "run_id").alias("listed")
-    )
-    page = ["run_id", "canonical_url"]
-    latest = stage(
-        visits.select(*page, F.struct("started", "run_id").alias("visited")).join(listed, "canonical_url")
-        .where("listed < visited").groupBy(*page)
-        .agg(F.max_by("card", "listed").alias("card"), F.max("listed").alias("listed"))
-    )
+    latest = stage(last_cards(visits.select(*page, "started"), cards.select(*page, card.alias("card")).join(starts, "run_id")))
     detail = visits.select(*page, "capture_id", "fields").join(latest, page).select(*page, "capture_id", "fields", "card.*")
     evaluated = stage(of.evaluate_offers(detail))
     unlisted = visits.join(latest, page, "left_anti").select("run_id", "shop", F.col("canonical_url").alias("url"), "capture_id", F.lit("unlisted").alias("reason"))
     rejected = of.rejected(evaluated).select("run_id", "shop", F.col("canonical_url").alias("url"), "capture_id", F.col("reject_reason").alias("reason"))
     set_aside(rejected.union(unlisted), visits, base, "refresh_offers")
-    return of.accepted(evaluated).join(latest.select(*page, F.col("listed.run_id").alias("card_run_id")), page).select(
+    return of.accepted(evaluated).join(latest.select(*page, "card_run_id"), page).select(
         "run_id", "shop", F.col("canonical_url").alias("url"), "card_run_id", *CONTENT
     )
+
+
+def last_cards(visits: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each visit that an earlier run lists, with the ``card`` of the latest such run.
+
+    Visits and cards of a URL are read once, in time order, so the work doesn't grow with visits
+    times runs.
+    """
+    earlier = Window.partitionBy("canonical_url").orderBy("started", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    both = cards.unionByName(visits, allowMissingColumns=True)
+    listed = F.when(F.col("card").isNotNull(), F.struct("card", F.col("run_id").alias("card_run_id")))
+    return both.withColumn("listed", F.last(listed, ignorenulls=True).over(earlier)).where("card is null and listed is not null").select(
+        "run_id", "canonical_url", "listed.*"
+    )

@@ -1,16 +1,18 @@
-"""Reports over all runs, crawled and fed: verdicts per shop, and the rejects as every target holds them."""
+"""Reports over all runs, crawled and fed: verdicts per shop, rejects as every target holds them, and fields that break."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators import quality as q
 from vitrina.operators.profiles import SHOPS
 from vitrina.operators.publish import read_rejects, write_rejects
-from vitrina.plans.crawl import DEFAULT_SAMPLE_SEED, Crawl, crawl_gate, default_targets, feed_records, load_crawl
+from vitrina.plans.crawl import (
+    DEFAULT_SAMPLE_SEED, Crawl, crawl_gate, default_targets, feed_records, key_order, load_crawl, record_values,
+)
 from vitrina.plans.feeds import feed_load_plan
 from vitrina.session import stage
 from vitrina.sources import feeds as fd
@@ -80,3 +82,44 @@ def republished(rejects: DataFrame, runs: DataFrame, targets: list[str]) -> Data
         rows = read_rejects(rejects.sparkSession, target, rejects.schema)
         held.append(rows.select(F.lit(number).alias("target"), *KEYS, "kind", "item", "reason"))
     return reduce(DataFrame.union, held)
+
+
+def field_breaks(spark: SparkSession, base: str, drop: float = 0.5) -> DataFrame:
+    """Fields that a shop's pages stop giving from one crawl to the next.
+
+    The gate checks one offer, so a selector that a redesign breaks goes unseen. Here a field breaks
+    when the share of records that fill it falls below ``drop`` of that of the shop's crawl before.
+    """
+    c = load_crawl(spark, base)
+    return broken_fields(filled_fields(c.evaluated), c.headers, drop)
+
+
+def filled_fields(evaluated: DataFrame) -> DataFrame:
+    """Per run, shop and field of its feed records: how many records there are and how many fill it.
+
+    The field ``page`` stands for the product pages, filled by those that give an offer.
+    """
+    accepted = F.col("reject_reason").isNull()
+    values = record_values()
+    counts = evaluated.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(accepted).alias("offers"),
+        *(F.count_if(accepted & ~F.coalesce(value, F.lit("null")).isin("null", '""', "[]", "{}", "[{}]")).alias(key) for key, value in values.items()),
+    )
+
+    def field(name: str, records: str, filled: str) -> F.Column:
+        return F.struct(F.lit(name).alias("field"), F.col(records).alias("records"), F.col(filled).alias("filled"))
+
+    fields = F.array(field("page", "pages", "offers"), *(field(key, "offers", key) for key in values))
+    keys = F.create_map(*(part for shop in SHOPS for part in (F.lit(shop), F.array(*map(F.lit, ["page", *key_order(shop)])))))
+    return counts.select(*KEYS, keys[F.col("shop")].alias("keys"), F.explode(fields).alias("one")).select(*KEYS, "keys", "one.*").where(
+        "records > 0 and array_contains(keys, field)"
+    ).drop("keys")
+
+
+def broken_fields(fields: DataFrame, headers: DataFrame, drop: float) -> DataFrame:
+    """Compare each field's share with that of the shop's latest earlier run that has the field."""
+    before = Window.partitionBy("shop", "field").orderBy("last_update", "run_id")
+    shares = fields.join(headers.select(*KEYS, "last_update"), KEYS).withColumn("share", F.col("filled") / F.col("records"))
+    return shares.withColumn("previous_share", F.lag("share").over(before)).select(
+        *KEYS, "field", "records", "filled", "share", "previous_share", (F.col("share") < drop * F.col("previous_share")).alias("broken")
+    )
