@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from vitrina.operators import page_store
+from vitrina.operators import html, page_store
 from vitrina.operators.html import extract
 from vitrina.operators.profiles import field_registry
 from vitrina.plans import crawl
@@ -66,3 +67,21 @@ def test_steps_that_need_ids_read_no_product_page(spark, sf0001, monkeypatch):
     for query in (crawl.frontier_pages, crawl.card_detail_join):
         assert query(spark, sf0001).count() > 0
     assert read == [{"seed", "listing"}] * 2
+
+
+def test_pages_reach_python_a_few_megabytes_at_a_time(spark, scratch, monkeypatch):
+    @F.arrow_udf(html.FIELDS_TYPE)
+    def noted(keys: pa.Array, pages: pa.Array) -> pa.Array:
+        return pa.array([[("bytes", [str(pages.nbytes)])]] * len(pages), pa.map_(pa.string(), pa.list_(pa.string())))
+
+    monkeypatch.setattr(page_store, "_extract", noted)
+    body = F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 100_000))
+    pages = spark.range(0, 300, 1, 1).select(
+        F.col("id").alias("capture_id"), F.lit("r1").alias("run_id"), F.lit("zulo").alias("shop"), F.lit("product").alias("role"), body.alias("html")
+    )
+    before = spark.conf.get(page_store.BATCH_SETTING)
+    store = page_store.PageStore(pages, f"{scratch}/fields-{uuid.uuid4().hex}")
+    assert store.fill(store._named(pages.drop("html"))) == 300
+    sizes = [int(row.fields["bytes"][0]) for row in store.stored().collect()]
+    assert len(sizes) == 300 and max(sizes) < 6_000_000
+    assert spark.conf.get(page_store.BATCH_SETTING) == before
