@@ -6,6 +6,8 @@ import itertools
 import random
 import math
 import os
+import re
+import timeit
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -109,6 +111,17 @@ def test_numbers_are_no_letters():
     assert language.judged(["一"], model)[0][0] != "und"
 
 
+def test_letters_are_found_as_fast_as_plain_words():
+    text = "Ein Satz über 12 Dinge, ½a²b_c und 一二 ⅧⅨ.\n" * 5000
+    assert language.letter_words(text) == language.WORDS.findall(text)
+    plain = "Ein Satz über zwölf Dinge, c und noch etwas.\n" * 5000
+
+    def seconds(find):
+        return min(timeit.repeat(lambda: find(plain), number=1, repeat=5))
+
+    assert seconds(language.letter_words) < 4 * seconds(re.compile(r"\w+").findall)
+
+
 def test_languages_of_all_documents(docs, nothing):
     vocabulary = language.default_vocabulary()
     known = language.fit_languages(docs.where("doc_id % 2 = 0"), vocabulary)

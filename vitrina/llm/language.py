@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # Python counts numbers like ½ and Ⅷ among the word characters; they are no letters.
 NUMBERS = "".join(char for char in map(chr, range(0xAA, 0x20000)) if char.isnumeric() and not char.isalpha())
 WORDS = re.compile(rf"[^\W\d_{NUMBERS}]+")
+# The same with such numbers among the letters, which is many times faster to find.
+RUNS = re.compile(r"[^\W\d_]+")
 # Longer words are scored in blocks of so many characters, which bounds the memory of one word.
 BLOCK = 2000
 # For the fit, longer words count as several.
@@ -275,9 +277,14 @@ def _warmed(model: PieceModel) -> PieceModel:
     return _warm[model.key]
 
 
+def letter_words(text: str) -> list[str]:
+    """All runs of letters; only runs with numbers like ½ are cut at them, character by character."""
+    return [word for run in RUNS.findall(text) for word in ([run] if run.isalpha() else WORDS.findall(run))]
+
+
 def judged(texts: Iterable[str | None], model: PieceModel) -> list[tuple[str, float]]:
     """The likeliest language of each text and its probability."""
-    split = [WORDS.findall((text or "").lower()) for text in texts]
+    split = [letter_words((text or "").lower()) for text in texts]
     found = [("und", 0.0)] * len(split)
     filled = [number for number, words in enumerate(split) if words]
     if not filled or not model.languages:
