@@ -78,6 +78,14 @@ def test_changes_apply_to_what_is_stored(spark):
     assert live.live_catalog(spark, target).count() == 0
 
 
+def test_an_empty_catalogue_starts_no_python_workers(spark):
+    target = tempfile.mkdtemp(prefix="vitrina-live-")
+    spark.createDataFrame([], "version int").write.parquet(f"{target}/live_versions")
+    empty = live.live_catalog(spark, target)
+    assert empty.schema.simpleString() == f"struct<shop:string,url:string,{live.CONTENT_SCHEMA.replace(', ', ',').replace(' ', ':')}>"
+    assert empty.count() == 0 and "PythonRDD" not in empty._jdf.queryExecution().toRdd().toDebugString()
+
+
 def test_a_visit_takes_the_card_of_the_latest_earlier_run(spark):
     cards = spark.createDataFrame(
         [("r1", "a", ("old",), 1), ("r3", "a", ("tie",), 3), ("r9", "a", ("new",), 5), ("r1", "b", ("b",), 9)],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrina.plans.crawl import default_targets, load_crawl
 from vitrina.plans.products import CONTENT, published_offers, refresh_offers
-from vitrina.session import stage
+from vitrina.session import empty_table, stage
 
 CONTENT_SCHEMA = (
     "title string, list_price_text string, sale_price_text string, currency string, product_type string, "
@@ -99,7 +99,7 @@ def live_catalog(spark: SparkSession, target: str) -> DataFrame:
     root, schema = target.rstrip("/"), f"shop string, url string, {CONTENT_SCHEMA}"
     version = _version(spark, root)
     if version is None:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(f"{root}/live_offers/{version}")
 
 
